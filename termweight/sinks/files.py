@@ -37,25 +37,25 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = "corpus") -
 
 
 def write_lines(lines: DataFrame, path: str, sort_key: Column | None = None,
-                partitions: int | None = None) -> None:
-    """Writes ``corpus, line`` rows as text, one folder per corpus.
+                partitions: int | None = None, by: str = "corpus") -> None:
+    """Writes ``<by>, line`` rows as text, one folder per value of ``by``.
 
-    With ``sort_key`` the lines of each corpus are in ascending order of that
-    key across the part files; otherwise only grouping by corpus is kept.
+    With ``sort_key`` the lines of each folder are in ascending order of that
+    key across the part files; otherwise only the grouping is kept.
     """
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if sort_key is not None:
         keyed = lines.withColumn("_key", sort_key)
-        lines = (keyed.repartitionByRange(n, "corpus", "_key")
-                 .sortWithinPartitions("corpus", "_key").select("corpus", "line"))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("corpus").text(path))
+        lines = (keyed.repartitionByRange(n, by, "_key")
+                 .sortWithinPartitions(by, "_key"))
+    (lines.select(by, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).text(path))
 
 
-def write_sorted_lines(lines: DataFrame, path: str, key: str) -> None:
+def write_sorted_lines(lines: DataFrame, path: str, key: str, by: str = "corpus") -> None:
     """:func:`write_lines` sorted by the UTF-8 bytes of string column ``key``."""
-    write_lines(lines.select("corpus", "line", key), path, keys.byte_order(F.col(key)))
+    write_lines(lines.select(by, "line", key), path, keys.byte_order(F.col(key)), by=by)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
