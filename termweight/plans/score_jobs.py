@@ -36,7 +36,8 @@ def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def _this_run(table: DataFrame, listing: DataFrame) -> DataFrame:
     """Rows of corpora in this run's listing (the table may hold other corpora)."""
-    return table.join(listing.select("corpus").distinct(), "corpus", "left_semi")
+    return (table.join(listing.select("corpus").distinct(), "corpus", "left_semi")
+            .select(*table.columns))
 
 
 def reject_unsafe_ids(cells: DataFrame, path: str) -> DataFrame:
@@ -74,8 +75,9 @@ def icf_lines(cells: DataFrame) -> DataFrame:
 def score_lines(cells: DataFrame, number_format: str) -> DataFrame:
     """``corpus, line, key``: ``doc@term<TAB>score``, keyed by ``doc@term``."""
     key = keys.doc_term_key(F.col("doc_id"), F.col("term"))
-    line = F.concat(key, F.lit("\t"), numbers.format_score(F.col("score"), number_format))
-    return cells.select("corpus", line.alias("line"), key.alias("key"))
+    printed = numbers.with_formatted(cells.select("corpus", key.alias("key"), "score"),
+                                     "score", "_printed", number_format)
+    return printed.select("corpus", F.concat("key", F.lit("\t"), "_printed").alias("line"), "key")
 
 
 def write_doc_grouped_lines(lines: DataFrame, path: str) -> None:
