@@ -51,8 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     base = tempfile.mkdtemp(prefix="termweight-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
