@@ -52,9 +52,6 @@ EVENT_SCHEMA = StructType([
 FILE_KEY = ["corpus", "file_name"]
 FILE_COLUMNS = ["corpus", "file_name", "action", "text", "event_id", "event_time"]
 
-# How long a redelivered event id is remembered; a copy arriving later is still
-# harmless, because applying the same deciding event twice changes nothing.
-DEDUP_HORIZON = "7 days"
 
 
 def decision_order() -> F.Column:
@@ -163,8 +160,13 @@ class CorpusState:
 
     def apply(self, batch: DataFrame, batch_id: int, keep_counts: bool = True,
               keep_scores: bool = True) -> None:
-        """Applies one micro-batch of events; safe to repeat for the same ``batch_id``."""
-        new = deciding_events(batch).alias("n")
+        """Applies one micro-batch of events; safe to repeat for the same ``batch_id``.
+
+        Redelivered copies within the batch are dropped by ``event_id``; a copy
+        arriving in a later batch meets its own earlier copy (or a newer event)
+        as the file's deciding event, does not beat it, and changes nothing.
+        """
+        new = deciding_events(distinct_events(batch)).alias("n")
         before = self.decided(batch_id - 1, batch.select(*FILE_KEY).distinct()).alias("p")
         joined = new.join(before, FILE_KEY, "left")
         wins = (F.col("p.event_id").isNull()
@@ -256,18 +258,18 @@ def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_counts: b
                keep_scores: bool = True, trigger_once: bool = True):
     """Starts the stream job over streaming ``events``; state and checkpoint live under ``root``.
 
-    Redelivered events are dropped by ``event_id`` within ``DEDUP_HORIZON`` of
-    their arrival.  With ``trigger_once`` the query processes everything
-    available and stops; call again later to continue from the checkpoint.
+    No event is dropped for arriving late: redelivered events are removed by
+    ``event_id`` inside each batch and are no-ops across batches, so the job
+    keeps no per-event state.  With ``trigger_once`` the query processes
+    everything available and stops; call again later to continue from the
+    checkpoint.
     """
     state = CorpusState(spark, root)
-    deduped = (events.withWatermark("arrival_time", DEDUP_HORIZON)
-               .dropDuplicatesWithinWatermark(["event_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id, keep_counts, keep_scores)
 
-    writer = (deduped.writeStream.foreachBatch(apply)
+    writer = (events.writeStream.foreachBatch(apply)
               .option("checkpointLocation", f"{state.root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
