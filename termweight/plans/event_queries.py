@@ -27,8 +27,16 @@ LATENESS_ALLOWANCE_MICROS = MICROS_PER_HOUR
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.distinct_events(tables.load(spark, tables_dir, tables.FILE_EVENTS))
+def _events(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """Events with each ``event_id`` once, optionally only those matching ``where``.
+
+    A redelivered event repeats the whole row, so filtering before removing
+    copies gives the same rows and lets the filter reach the scan.
+    """
+    events = tables.load(spark, tables_dir, tables.FILE_EVENTS)
+    if where is not None:
+        events = events.where(where)
+    return fs.distinct_events(events)
 
 
 def utc_day(ts: Column) -> Column:
@@ -100,14 +108,13 @@ def files_as_of(spark: SparkSession, tables_dir: str,
                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The files of every corpus as known at ``as_of``: events that happened and arrived by then."""
     cutoff = F.timestamp_micros(F.lit(_micros(as_of)))
-    known = _events(spark, tables_dir).where((F.col("event_time") <= cutoff)
-                                             & (F.col("arrival_time") <= cutoff))
+    known = _events(spark, tables_dir, (F.col("event_time") <= cutoff) & (F.col("arrival_time") <= cutoff))
     return fs.present_files(fs.deciding_events(known))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``event_id, corpus, file_name, action, delay_seconds`` of events over an hour late."""
-    late = _events(spark, tables_dir).where(delay_micros() > LATENESS_ALLOWANCE_MICROS)
+    late = _events(spark, tables_dir, delay_micros() > LATENESS_ALLOWANCE_MICROS)
     return late.select("event_id", "corpus", "file_name", "action",
                        (delay_micros() / F.lit(1_000_000.0)).alias("delay_seconds"))
 
@@ -126,9 +133,8 @@ def _on_time_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned, so UTC days); events arriving more than an hour after they
     happened are dropped.
     """
-    events = _events(spark, tables_dir).where(
-        (F.col("action") == "upsert") & F.col("text").isNotNull()
-        & (delay_micros() <= LATENESS_ALLOWANCE_MICROS))
+    events = _events(spark, tables_dir, (F.col("action") == "upsert") & F.col("text").isNotNull()
+                     & (delay_micros() <= LATENESS_ALLOWANCE_MICROS))
     windowed = events.select("event_id", "text", F.window("event_time", "1 day").alias("w"))
     dated = windowed.select("event_id", "text", utc_day(F.col("w.start")).alias("day"))
     return tok.terms_of(dated, "text", "clean", ["event_id", "day"]).distinct()

@@ -26,6 +26,7 @@ from termweight.plans import profiles, scoring
 from termweight.plans.corpus_queries import classify_listing
 from termweight.session import workspace
 from termweight.sinks import files
+from termweight.sources.corpus import documents
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +41,18 @@ def _this_run(table: DataFrame, listing: DataFrame) -> DataFrame:
             .select(*table.columns))
 
 
-def reject_unsafe_ids(cells: DataFrame, path: str) -> DataFrame:
-    """Writes the ``corpus, doc_id`` pairs a stored key cannot carry; returns the safe cells."""
-    unsafe = cells.where(~keys.is_safe_id(F.col("doc_id"))).select("corpus", "doc_id").distinct()
+def _doc_ids(listing: DataFrame) -> DataFrame:
+    return documents(listing).select("corpus", "doc_id")
+
+
+def reject_unsafe_ids(cells: DataFrame, path: str, ids: DataFrame | None = None) -> DataFrame:
+    """Writes the ``corpus, doc_id`` pairs a stored key cannot carry; returns the safe cells.
+
+    ``ids`` (``corpus, doc_id``), when given, is where the ids are looked up (a
+    document list is far smaller than the cells); otherwise the cells are.
+    """
+    source = cells if ids is None else ids
+    unsafe = source.where(~keys.is_safe_id(F.col("doc_id"))).select("corpus", "doc_id").distinct()
     files.write_table(unsafe, path, partition_by=None)
     rejected = cells.sparkSession.read.parquet(path)
     if not rejected.isEmpty():
@@ -104,7 +114,7 @@ def score_profile_corpora(spark: SparkSession, tables_dir: str, profile: profile
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     scores = scoring.score_corpora(listing, lines, profile)
     table = files.materialize(scores, f"{out}/scores_table")
-    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids")
+    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
     files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key")
     return _this_run(table, listing)
 
@@ -134,7 +144,7 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     scores = scoring.score_corpora(listing, lines, profiles.CLEAN)
     table = files.materialize(scores, f"{out}/scores_table")
-    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids")
+    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
     files.write_sorted_lines(word_count_lines(safe), f"{out}/word_count", "key")
     write_doc_grouped_lines(doc_size_lines(safe), f"{out}/doc_size")
     files.write_sorted_lines(score_lines(safe, profiles.CLEAN.number_format), f"{out}/scores", "key")
