@@ -22,7 +22,11 @@ restarting at any point gives the uninterrupted result.  Per batch it keeps:
   -1 for each term of the version it replaced (retraction), and the change in
   each corpus's number of present files;
 * ``scores/corpus=C``: the scores of each corpus the batch touched, replaced
-  as a whole because a changed document count or frequency changes its rows.
+  as a whole because a changed document count or frequency changes its rows;
+* ``snapshots/batch_id=N``: every few batches, the deciding events (with
+  tombstones), the current per-file counts and the summed vocabulary after
+  batch N, so a batch reads the latest complete snapshot plus the few change
+  batches after it rather than the whole history.
 
 Only the files a batch changes are tokenized; unchanged files are never read
 again.  The latest version of a file is found by a per-file aggregate over the
@@ -103,9 +107,10 @@ def event_stream(spark: SparkSession, source_dir: str, file_glob: str | None = N
 class CorpusState:
     """The stored state of the stream job under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -120,12 +125,42 @@ class CorpusState:
             df = self.spark.createDataFrame([], full)
         return df if upto is None else df.where(F.col("batch_id") <= upto)
 
+    def _snapshot(self, upto: int | None) -> int | None:
+        """Batch id of the latest complete snapshot at or before ``upto``."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(self._path("snapshots"))
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return None
+        found = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.startswith("batch_id="):
+                continue
+            batch = int(name.split("=", 1)[1])
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "vocab_deltas/_SUCCESS")
+            if (upto is None or batch <= upto) and fs.exists(done):
+                found.append(batch)
+        return max(found) if found else None
+
+    def _history(self, name: str, schema: StructType, upto: int | None) -> DataFrame:
+        """Rows of log ``name`` up to batch ``upto``: the latest snapshot's rows (tagged with
+        its batch id) and the batches after it."""
+        later = self._batches(name, schema, upto)
+        snap = self._snapshot(upto)
+        if snap is None:
+            return later
+        base = (self.spark.read.schema(schema).parquet(f"{self._path('snapshots')}/batch_id={snap}/{name}")
+                .withColumn("batch_id", F.lit(snap).cast("bigint")))
+        return base.unionByName(later.where(F.col("batch_id") > snap))
+
     # ---- reading
 
     def decided(self, upto: int | None = None, files: DataFrame | None = None) -> DataFrame:
         """Each known file's deciding event after batch ``upto`` (all committed batches if
         None), for every file or only those in ``files`` (``corpus, file_name``)."""
-        changes = self._batches("changes", CHANGE_SCHEMA, upto)
+        changes = self._history("changes", CHANGE_SCHEMA, upto)
         if files is not None:
             changes = changes.join(files, FILE_KEY, "left_semi")
         return deciding_events(changes.drop("batch_id"))
@@ -135,16 +170,22 @@ class CorpusState:
 
     def current_counts(self, upto: int | None = None) -> DataFrame:
         """``corpus, doc_id, term, term_count`` of each present file's current version."""
-        counts = self._batches("counts", COUNT_SCHEMA, upto)
+        return self._count_rows(upto).select("corpus", F.col("file_name").alias("doc_id"),
+                                             "term", "term_count")
+
+    def _count_rows(self, upto: int | None) -> DataFrame:
+        counts = self._history("counts", COUNT_SCHEMA, upto)
         latest = counts.groupBy(*FILE_KEY).agg(F.max("batch_id").alias("batch_id"))
         rows = counts.join(latest, FILE_KEY + ["batch_id"], "left_semi")
-        return (rows.where(F.col("term").isNotNull())
-                .select("corpus", F.col("file_name").alias("doc_id"), "term", "term_count"))
+        return rows.where(F.col("term").isNotNull()).select(*COUNT_SCHEMA.fieldNames())
+
+    def _vocab_sums(self, upto: int | None) -> DataFrame:
+        deltas = self._history("vocab_deltas", DELTA_SCHEMA, upto)
+        return deltas.groupBy("corpus", "term").agg(F.sum("delta").cast("bigint").alias("delta"))
 
     def vocabulary(self, upto: int | None = None) -> DataFrame:
         """``corpus, term, doc_freq, num_docs`` from the summed deltas."""
-        deltas = self._batches("vocab_deltas", DELTA_SCHEMA, upto)
-        sums = deltas.groupBy("corpus", "term").agg(F.sum("delta").alias("n"))
+        sums = self._vocab_sums(upto).withColumnRenamed("delta", "n")
         num_docs = sums.where(F.col("term").isNull()).select("corpus", F.col("n").alias("num_docs"))
         terms = sums.where(F.col("term").isNotNull() & (F.col("n") > 0))
         return (terms.join(num_docs, "corpus", "inner")
@@ -183,9 +224,20 @@ class CorpusState:
                 self._write(self._counts(changed), "counts", batch_id)
             if keep_scores:
                 self._rescore(changed.select("corpus").distinct(), batch_id)
+            if (batch_id + 1) % self.snapshot_every == 0:
+                self._write_snapshot(batch_id)
         finally:
             changed.unpersist()
 
+    def _write_snapshot(self, batch_id: int) -> None:
+        """Writes the state after ``batch_id``; the vocabulary is written last and its
+        success marker makes the snapshot complete."""
+        base = f"{self._path('snapshots')}/batch_id={batch_id}"
+        self.decided(batch_id).select(*FILE_COLUMNS).write.mode("overwrite").parquet(f"{base}/changes")
+        self._count_rows(batch_id).write.mode("overwrite").parquet(f"{base}/counts")
+        (self._vocab_sums(batch_id).where(F.col("delta") != 0)
+         .write.mode("overwrite").parquet(f"{base}/vocab_deltas"))
+
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
 
@@ -255,7 +307,7 @@ SCORE_SCHEMA = StructType([
 
 
 def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_counts: bool = True,
-               keep_scores: bool = True, trigger_once: bool = True):
+               keep_scores: bool = True, trigger_once: bool = True, snapshot_every: int = 8):
     """Starts the stream job over streaming ``events``; state and checkpoint live under ``root``.
 
     No event is dropped for arriving late: redelivered events are removed by
@@ -264,7 +316,7 @@ def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_counts: b
     everything available and stops; call again later to continue from the
     checkpoint.
     """
-    state = CorpusState(spark, root)
+    state = CorpusState(spark, root, snapshot_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id, keep_counts, keep_scores)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from termweight.streaming import file_state as fs
@@ -43,12 +44,12 @@ def _land(spark, landing, chunk, index):
     spark.createDataFrame(_rows(chunk), SCHEMA).coalesce(1).write.parquet(f"{landing}/part-{index:03d}")
 
 
-def _run(spark, landing, root):
+def _run(spark, landing, root, snapshot_every=8):
     events = fs.event_stream(spark, landing + "/*", max_files_per_trigger=1)
-    query = fs.run_stream(spark, events, root)
+    query = fs.run_stream(spark, events, root, snapshot_every=snapshot_every)
     query.awaitTermination()
     assert query.exception() is None
-    return fs.CorpusState(spark, root)
+    return fs.CorpusState(spark, root, snapshot_every)
 
 
 def _expected(spark):
@@ -57,15 +58,16 @@ def _expected(spark):
     return present, fs.score_present(present)
 
 
-def test_restarts_give_the_uninterrupted_result(spark, out_dir):
+@pytest.mark.parametrize("snapshot_every", [8, 2, 1])
+def test_restarts_give_the_uninterrupted_result(spark, out_dir, snapshot_every):
     landing, root = f"{out_dir}/landing", f"{out_dir}/state"
     chunks = [EVENTS[0:3], EVENTS[3:6], EVENTS[6:9], EVENTS[9:]]
     _land(spark, landing, chunks[0], 0)
-    _run(spark, landing, root)
+    _run(spark, landing, root, snapshot_every)
     for i, chunk in enumerate(chunks[1:], start=1):
         _land(spark, landing, chunk, i)
-        state = _run(spark, landing, root)
-    state = _run(spark, landing, root)   # nothing new: a restart changes nothing
+        state = _run(spark, landing, root, snapshot_every)
+    state = _run(spark, landing, root, snapshot_every)   # nothing new: a restart changes nothing
     present, scores = _expected(spark)
     files = state.current_files()
     assert sorted(files.collect()) == sorted(present.collect())
