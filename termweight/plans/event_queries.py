@@ -67,11 +67,11 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str
     return workspace(spark, job, source)
 
 
-def run_event_stream(spark: SparkSession, tables_dir: str, root: str, keep_counts: bool,
+def run_event_stream(spark: SparkSession, tables_dir: str, root: str,
                      keep_scores: bool) -> fs.CorpusState:
     """Runs the stream job over the event table until all available events are applied."""
     events = fs.event_stream(spark, tables_dir, file_glob=f"{tables.FILE_EVENTS}.parquet")
-    query = fs.run_stream(spark, events, root, keep_counts, keep_scores)
+    query = fs.run_stream(spark, events, root, keep_scores)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -82,7 +82,7 @@ def apply_file_events(spark: SparkSession, tables_dir: str,
                       output_dir: str | None = None) -> DataFrame:
     """``corpus, file_name, text, event_id, event_time``: the current files of every corpus."""
     root = _stream_root(spark, "apply_file_events", tables_dir, output_dir)
-    state = run_event_stream(spark, tables_dir, root, keep_counts=False, keep_scores=False)
+    state = run_event_stream(spark, tables_dir, root, keep_scores=False)
     return state.current_files()
 
 
@@ -90,7 +90,7 @@ def streaming_doc_frequencies(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """``corpus, term, doc_freq, num_docs`` over the present files, kept by retraction deltas."""
     root = _stream_root(spark, "streaming_doc_frequencies", tables_dir, output_dir)
-    state = run_event_stream(spark, tables_dir, root, keep_counts=False, keep_scores=False)
+    state = run_event_stream(spark, tables_dir, root, keep_scores=False)
     return state.vocabulary()
 
 
@@ -98,7 +98,7 @@ def streaming_scores(spark: SparkSession, tables_dir: str,
                      output_dir: str | None = None) -> DataFrame:
     """Plain scores of every term of every present file, maintained per micro-batch."""
     root = _stream_root(spark, "streaming_scores", tables_dir, output_dir)
-    state = run_event_stream(spark, tables_dir, root, keep_counts=True, keep_scores=True)
+    state = run_event_stream(spark, tables_dir, root, keep_scores=True)
     return state.scores()
 
 

@@ -19,8 +19,9 @@ restarting at any point gives the uninterrupted result.  Per batch it keeps:
 * ``counts/batch_id=N``: term counts of the new version of each changed file
   (a present file without tokens, or a deleted file, leaves a marker row);
 * ``vocab_deltas/batch_id=N``: +1 for each distinct term of a new version and
-  -1 for each term of the version it replaced (retraction), and the change in
-  each corpus's number of present files;
+  -1 for each term of the version it replaced (retraction, read from that
+  version's stored counts, so an old text is never tokenized again), and the
+  change in each corpus's number of present files;
 * ``scores/corpus=C``: the scores of each corpus the batch touched, replaced
   as a whole because a changed document count or frequency changes its rows;
 * ``snapshots/batch_id=N``: every few batches, the deciding events (with
@@ -28,8 +29,8 @@ restarting at any point gives the uninterrupted result.  Per batch it keeps:
   batch N, so a batch reads the latest complete snapshot plus the few change
   batches after it rather than the whole history.
 
-Only the files a batch changes are tokenized; unchanged files are never read
-again.  The latest version of a file is found by a per-file aggregate over the
+Only the new versions a batch brings are tokenized, once; unchanged files and
+replaced texts are never read again.  The latest version of a file is found by a per-file aggregate over the
 change log, so replays and restarts read exactly the committed history.
 """
 
@@ -199,8 +200,7 @@ class CorpusState:
 
     # ---- applying one micro-batch
 
-    def apply(self, batch: DataFrame, batch_id: int, keep_counts: bool = True,
-              keep_scores: bool = True) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, keep_scores: bool = True) -> None:
         """Applies one micro-batch of events; safe to repeat for the same ``batch_id``.
 
         Redelivered copies within the batch are dropped by ``event_id``; a copy
@@ -215,13 +215,17 @@ class CorpusState:
         changed = joined.where(wins).select(
             *[F.col(k) for k in FILE_KEY],
             *[F.col(f"n.{c}").alias(c) for c in FILE_COLUMNS if c not in FILE_KEY],
-            F.col("p.action").alias("old_action"), F.col("p.text").alias("old_text"))
+            F.col("p.action").alias("old_action"))
         changed = changed.cache()
         try:
             self._write(changed.select(*FILE_COLUMNS), "changes", batch_id)
-            self._write(self._deltas(changed), "vocab_deltas", batch_id)
-            if keep_counts or keep_scores:
-                self._write(self._counts(changed), "counts", batch_id)
+            # Retraction reads the replaced versions' stored counts, so it runs
+            # before this batch's counts are written.
+            replaced = self._count_rows(batch_id - 1).join(
+                changed.where(F.col("old_action") == "upsert").select(*FILE_KEY), FILE_KEY, "left_semi")
+            self._write(self._counts(changed), "counts", batch_id)
+            new_counts = self._batches("counts", COUNT_SCHEMA, batch_id).where(F.col("batch_id") == batch_id)
+            self._write(self._deltas(changed, new_counts, replaced), "vocab_deltas", batch_id)
             if keep_scores:
                 self._rescore(changed.select("corpus").distinct(), batch_id)
             if (batch_id + 1) % self.snapshot_every == 0:
@@ -242,23 +246,17 @@ class CorpusState:
         df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
 
     @staticmethod
-    def _deltas(changed: DataFrame) -> DataFrame:
-        new_present = changed.where(F.col("action") == "upsert").select(
-            "corpus", "file_name", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-        old_present = changed.where(F.col("old_action") == "upsert").select(
-            "corpus", "file_name", F.coalesce(F.col("old_text"), F.lit("")).alias("text"))
-
-        def terms(files: DataFrame, sign: int) -> DataFrame:
-            distinct = file_terms(files).distinct()
-            return distinct.select("corpus", "term", F.lit(sign).cast("bigint").alias("delta"))
-
-        def docs(files: DataFrame, sign: int) -> DataFrame:
-            return files.select("corpus", F.lit(None).cast("string").alias("term"),
-                                F.lit(sign).cast("bigint").alias("delta"))
-
-        parts = terms(new_present, 1).unionByName(terms(old_present, -1))
-        parts = parts.unionByName(docs(new_present, 1)).unionByName(docs(old_present, -1))
-        return parts.groupBy("corpus", "term").agg(F.sum("delta").cast("bigint").alias("delta"))
+    def _deltas(changed: DataFrame, new_counts: DataFrame, replaced: DataFrame) -> DataFrame:
+        """+1 per term of each new version and -1 per term of the version it replaces,
+        from stored per-file counts, plus the change in present files per corpus."""
+        plus = new_counts.where(F.col("term").isNotNull()).select("corpus", "term", F.lit(1).alias("d"))
+        minus = replaced.select("corpus", "term", F.lit(-1).alias("d"))
+        docs_in = changed.where(F.col("action") == "upsert").select(
+            "corpus", F.lit(None).cast("string").alias("term"), F.lit(1).alias("d"))
+        docs_out = changed.where(F.col("old_action") == "upsert").select(
+            "corpus", F.lit(None).cast("string").alias("term"), F.lit(-1).alias("d"))
+        parts = plus.unionByName(minus).unionByName(docs_in).unionByName(docs_out)
+        return parts.groupBy("corpus", "term").agg(F.sum("d").cast("bigint").alias("delta"))
 
     @staticmethod
     def _counts(changed: DataFrame) -> DataFrame:
@@ -306,8 +304,8 @@ SCORE_SCHEMA = StructType([
 ])
 
 
-def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_counts: bool = True,
-               keep_scores: bool = True, trigger_once: bool = True, snapshot_every: int = 8):
+def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_scores: bool = True,
+               trigger_once: bool = True, snapshot_every: int = 8):
     """Starts the stream job over streaming ``events``; state and checkpoint live under ``root``.
 
     No event is dropped for arriving late: redelivered events are removed by
@@ -319,7 +317,7 @@ def run_stream(spark: SparkSession, events: DataFrame, root: str, keep_counts: b
     state = CorpusState(spark, root, snapshot_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, batch_id, keep_counts, keep_scores)
+        state.apply(batch, batch_id, keep_scores)
 
     writer = (events.writeStream.foreachBatch(apply)
               .option("checkpointLocation", f"{state.root}/checkpoint"))
