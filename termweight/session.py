@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# splitting, and no UI server.
+# splitting, and no UI server; the version 2 output committer moves task files
+# into place at task commit instead of renaming them all at job commit.
 SESSION_SETTINGS = {
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
