@@ -152,9 +152,13 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
 
 
 def _numbered_stage(lines: DataFrame, out: str) -> DataFrame:
-    """Numbers ``corpus, line, key`` rows by key bytes, writes the text, returns the rows."""
+    """Numbers ``corpus, line, key`` rows by key bytes, writes the text, returns the rows.
+
+    The numbered rows read the sorted table :func:`ordering.number_rows` wrote
+    (plus a small per-task count), so returning them recomputes nothing heavy.
+    """
     numbered = ordering.number_rows(lines, keys.byte_order(F.col("key")), f"{out}/numbered")
-    result = files.materialize(numbered.select("corpus", "line_no", "line"), f"{out}/lines_table")
+    result = numbered.select("corpus", "line_no", "line")
     files.write_lines(result.select("corpus", "line", "line_no"), f"{out}/lines", F.col("line_no"))
     return result
 
