@@ -113,7 +113,7 @@ def score_profile_corpora(spark: SparkSession, tables_dir: str, profile: profile
     out = _out(spark, output_dir, job or f"score_{profile.name}_corpora")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     scores = scoring.score_corpora(listing, lines, profile)
-    table = files.materialize(scores, f"{out}/scores_table")
+    table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
     files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key")
     return _this_run(table, listing)
@@ -143,7 +143,7 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
     out = _out(spark, output_dir, "score_clean_corpora")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     scores = scoring.score_corpora(listing, lines, profiles.CLEAN)
-    table = files.materialize(scores, f"{out}/scores_table")
+    table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
     files.write_sorted_lines(word_count_lines(safe), f"{out}/word_count", "key")
     write_doc_grouped_lines(doc_size_lines(safe), f"{out}/doc_size")

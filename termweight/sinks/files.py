@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from termweight.functions import keys
 
@@ -30,10 +30,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def materialize(df: DataFrame, path: str, partition_by: str | None = "corpus") -> DataFrame:
-    """Writes ``df`` and returns the written table, cutting the lineage there."""
-    write_table(df, path, partition_by)
-    return read_table(df.sparkSession, path, df.schema)
+def materialize(df: DataFrame, path: str, partition_by: str | None = "corpus",
+                covering: DataFrame | None = None) -> DataFrame:
+    """Writes ``df`` and returns the written table, cutting the lineage there.
+
+    ``covering`` (one column, ``partition_by``) lists the partitions this write
+    replaces even when ``df`` has no rows for them: each gets a marker row, so
+    dynamic overwrite also empties a partition whose rows are gone; markers
+    never appear in the returned table.
+    """
+    if covering is None or partition_by is None:
+        write_table(df, path, partition_by)
+        return read_table(df.sparkSession, path, df.schema)
+    rows = df.withColumn("_row", F.lit(True))
+    markers = covering.select(partition_by).distinct().select(
+        *[F.col(f.name) if f.name == partition_by else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in df.schema.fields], F.lit(False).alias("_row"))
+    write_table(rows.unionByName(markers), path, partition_by)
+    schema = StructType(df.schema.fields + [StructField("_row", BooleanType())])
+    table = df.sparkSession.read.schema(schema).parquet(path)
+    return table.where(F.col("_row")).select(*df.schema.fieldNames())
 
 
 def write_lines(lines: DataFrame, path: str, sort_key: Column | None = None,

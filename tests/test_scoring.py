@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termweight.functions import numbers
 from termweight.operators import ordering, stats
 from termweight.plans import corpus_queries as cq
-from termweight.plans import profiles, scoring
+from termweight.plans import profiles, score_jobs, scoring
 
 from corpus_rows import corpus_tables
 
@@ -128,3 +128,16 @@ def test_line_numbers_follow_key_bytes(spark, out_dir):
     expected = sorted(keys, key=lambda k: k.encode("utf-8"))
     assert [got["c", i + 1] for i in range(len(keys))] == expected
     assert got["d", 1] == "only"
+
+
+def test_rescoring_replaces_a_corpus_that_lost_its_rows(spark, out_dir, tmp_path):
+    first_listing, first_lines = corpus_tables(spark, {"a.txt": "x y", "b.txt": "y z"}, corpus="c")
+    later_listing, later_lines = corpus_tables(spark, {"a.txt": "", "b.txt": " "}, corpus="c")
+    for name, (listing, lines) in {"first": (first_listing, first_lines),
+                                   "later": (later_listing, later_lines)}.items():
+        folder = tmp_path / name
+        folder.mkdir()
+        listing.write.parquet(str(folder / "corpus_files.parquet"))
+        lines.write.parquet(str(folder / "file_lines.parquet"))
+    assert score_jobs.score_plain_corpora(spark, str(tmp_path / "first"), out_dir).count() == 4
+    assert score_jobs.score_plain_corpora(spark, str(tmp_path / "later"), out_dir).count() == 0
