@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and no UI server; the version 2 output committer moves task files
@@ -66,6 +66,16 @@ def fresh_workspace(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the workspace and read it back.
+
+    This cuts the lineage: a lost executor costs a read, not a recomputation.
+    """
+    path = fresh_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 
@@ -73,12 +83,3 @@ def is_local_path(path: str) -> bool:
 def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path`` on its file system."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf).exists(jpath)
