@@ -10,6 +10,7 @@ from termweight.llm.conversations import format_conversations
 from termweight.llm.decontamination import benchmark_passages
 from termweight.llm.near_duplicates import near_duplicate_components
 from termweight.llm.packing import pack_documents
+from termweight.llm.repeated_passages import repeated_passages
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_components(table(spark, tables_dir, "documents"))
 
 
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what stays of it after repeated passages are removed."""
+    return repeated_passages(table(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in packed training sequences."""
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file())
