@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweight.llm.conversations import format_conversations
 from termweight.llm.decontamination import benchmark_passages
 from termweight.llm.near_duplicates import near_duplicate_components
+from termweight.llm.nearest_vectors import nearest_vectors
 from termweight.llm.packing import pack_documents
+from termweight.llm.page_text import extract_main_text
 from termweight.llm.repeated_passages import repeated_passages
+from termweight.llm.toxicity import score_toxicity
+from termweight.llm.word_languages import predict_languages, train_language_model
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +27,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def held_out(parts: int) -> Column:
+    """Whether a document is kept out of training: one in ``parts``, by the CRC of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicate_components(table(spark, tables_dir, "documents"))
@@ -32,6 +42,31 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_passages(table(spark, tables_dir, "documents"))
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels."""
+    labels = table(spark, tables_dir, "labels").where(~held_out(5))
+    scored = score_toxicity(table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted", "passages")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents."""
+    docs = table(spark, tables_dir, "documents")
+    predicted = predict_languages(docs, train_language_model(docs.where(~held_out(5))))
+    return predicted.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, tables_dir, "pages"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in packed training sequences."""
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file())

@@ -19,6 +19,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,27 +166,33 @@ def _list_suffixes(length: int):
     return run
 
 
-def _remove(length: int):
-    """Cut every byte covered by a repeated string out of its text."""
+def _spans(ranges: list[dict] | None, length: int) -> list[tuple[int, int]]:
+    """Maximal runs of bytes covered by repeated strings."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted((r["start"], r["start"] + r["starts"] - 1 + length) for r in ranges or []):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
+        else:
+            spans.append((start, end))
+    return spans
+
+
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    starts, ends = [0] + [e for _, e in spans], [s for s, _ in spans] + [len(text)]
+    return b"".join(text[a:b] for a, b in zip(starts, ends))
+
+
+def _describe(length: int):
+    """Sum up what is removed from each text and what stays."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             columns = (batch.column(c) for c in ("doc_id", "n_bytes", "packed", "ranges"))
             for doc_id, size, packed, ranges in zip(*columns):
-                n_bytes = size.as_py()
-                text, spans = _text(packed, n_bytes), []
-                for r in sorted((r["start"], r["start"] + r["starts"] - 1 + length) for r in ranges.as_py() or []):
-                    if spans and r[0] <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], r[1])
-                    else:
-                        spans.append(list(r))
-                kept, last = hashlib.sha256(), 0
-                for start, end in spans:
-                    kept.update(text[last:start])
-                    last = end
-                kept.update(text[last:])
-                rows.append((doc_id.as_py(), n_bytes, sum(e - s for s, e in spans), len(spans), kept.hexdigest(),
-                             [{"start": s, "end": e} for s, e in spans]))
+                spans = _spans(ranges.as_py(), length)
+                kept = _without(_text(packed, size.as_py()), spans)
+                rows.append((doc_id.as_py(), size.as_py(), sum(e - s for s, e in spans), len(spans),
+                             hashlib.sha256(kept).hexdigest(), [{"start": s, "end": e} for s, e in spans]))
             columns = list(zip(*rows)) if rows else [[]] * 6
             types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -193,19 +200,12 @@ def _remove(length: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int = LOCAL_PHRASES) -> DataFrame:
-    """Find every byte covered by a ``length``-byte string that starts at two places or more.
-
-    ``docs`` needs ``doc_id`` and ``text`` (UTF-8; null is empty); other columns are
-    ignored.  Strings never cross texts, may overlap, and are judged on the input as it
-    is.  Returns one row per input row, also for repeated rows and null ids: ``doc_id,
-    n_bytes, n_removed, n_spans`` (maximal removed runs), ``kept_sha256`` (of the other
-    bytes) and ``spans`` (byte ranges removed).
+def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phrases: int) -> DataFrame:
+    """The starts of repeated strings, as a list of ranges for each ``text_key`` that has any.
 
     Different phrases around one trigger are compared within one task up to
     ``local_phrases`` of them; the suffixes of larger groups are counted by a shuffle.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     parse = docs.select("text_key", "text").mapInArrow(_parse(length), PHRASES)
     again = parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
     found = written(parse.join(again, "trigger", "left_semi"), "phrases")
@@ -219,7 +219,6 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int
     wanted = (dictionary.join(mixed, "trigger").groupBy("at.text_key")
               .agg(F.collect_list(F.struct("trigger", "n", "at.start", "at.starts")).alias("wanted")))
 
-    packed = docs.mapInArrow(_compress, "doc_id long, text_key long, n_bytes long, packed binary")
     content = written(packed.join(wanted, "text_key").dropDuplicates(["text_key"])
                       .mapInArrow(_phrase_bytes(length), "trigger long, n long, text_key long, start int, starts int, content binary")
                       .join(mixed, "trigger"), "contents")
@@ -231,6 +230,43 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int
     shared = suffixes.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     far = suffixes.join(shared, "mark", "left_semi").select("text_key", "start", "starts")
 
-    ranges = (whole.union(near).union(far).groupBy("text_key")
-              .agg(F.collect_list(F.struct("start", "starts")).alias("ranges")))
-    return packed.join(ranges, "text_key", "left").mapInArrow(_remove(length), RESULT)
+    return (whole.union(near).union(far).groupBy("text_key")
+            .agg(F.collect_list(F.struct("start", "starts")).alias("ranges")))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Texts under a key of their content; equal texts have equal repeated passages."""
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+            .mapInArrow(_compress, "doc_id long, text_key long, n_bytes long, packed binary"))
+
+
+def repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int = LOCAL_PHRASES) -> DataFrame:
+    """Find every byte covered by a ``length``-byte string that starts at two places or more.
+
+    ``docs`` needs ``doc_id`` and ``text`` (UTF-8; null is empty); other columns are
+    ignored.  Strings never cross texts, may overlap, and are judged on the input as it
+    is.  Returns one row per input row, also for repeated rows and null ids: ``doc_id,
+    n_bytes, n_removed, n_spans`` (maximal removed runs), ``kept_sha256`` (of the other
+    bytes) and ``spans`` (byte ranges removed).
+    """
+    packed = _packed(docs)
+    ranges = _repeated_ranges(docs.select(F.xxhash64("text").alias("text_key"), "text"), packed, length, local_phrases)
+    return packed.join(ranges, "text_key", "left").mapInArrow(_describe(length), RESULT)
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int = LOCAL_PHRASES) -> DataFrame:
+    """``docs`` with every repeated passage cut out of ``text``, all other columns as they are.
+
+    Characters of which only some bytes repeat go as a whole; a null text stays null.
+    """
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
+        kept = [t if r is None else _without(t.encode(), _spans(list(r), length)).decode(errors="ignore")
+                for t, r in zip(text, ranges)]
+        return pd.Series(kept, dtype=object)
+
+    key = F.xxhash64("text").alias("text_key")
+    found = _repeated_ranges(docs.select(key, "text"), _packed(docs), length, local_phrases)
+    rows = docs.select(F.struct("*").alias("row"), key).join(found, "text_key", "left")
+    return rows.select(*[(F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(cut("row.text", "ranges")).alias("text")
+                          if name == "text" else F.col("row")[name].alias(name)) for name in docs.columns])
