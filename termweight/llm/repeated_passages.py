@@ -29,7 +29,7 @@ from termweight.session import written
 
 LENGTH = 200
 TRIGGER_BYTES = 50
-BUCKET_PHRASES = 50_000
+BUCKET_PHRASES = 5_000
 LOCAL_PHRASES = 20_000
 
 PHRASES = "trigger long, phrase long, text_key long, start int, starts int"
