@@ -135,7 +135,7 @@ def _confirm(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets resemble each other by ``percent`` or more."""
     def side(name: str) -> DataFrame:
         return sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"),
@@ -144,8 +144,6 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent:
     size_ratio = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
     likely = written(pairs.join(side("a"), "a").join(side("b"), "b").where(size_ratio)
                      .mapInArrow(_likely(percent / 100), "a long, b long").distinct(), "likely")
-    texts = docs.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                      "doc_id", "left_semi")
     return (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_confirm(percent), "a long, b long").distinct())
@@ -175,9 +173,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
                                          F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("band", F.col("first.doc_id").alias("leader")))
     shared = written(member.join(bucket, "band"), "buckets")
+    # Texts move once: only those in a shared bucket are needed, by both rounds of confirmation.
+    texts = written(docs.join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
     stars = shared.where("doc_id <> leader").select(
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-    links = written(_confirmed(stars, leaders, docs, percent), "star_links")
+    links = written(_confirmed(stars, leaders, texts, percent), "star_links")
     groups = connected_components(links, "a", "b")
 
     placed = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -188,7 +188,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     across = (placed.alias("x").join(placed.alias("y"), "band").where("x.component < y.component")
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
               .distinct().join(stars, ["a", "b"], "left_anti"))
-    more = written(_confirmed(across, leaders, docs, percent), "cross_links")
+    more = written(_confirmed(across, leaders, texts, percent), "cross_links")
 
     versions = (sketches.where("n_shingles > 0").join(classes, set_key)
                 .where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
