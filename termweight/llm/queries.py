@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweight.llm.backoff_model import score_texts
 from termweight.llm.conversations import format_conversations
 from termweight.llm.decontamination import benchmark_passages
 from termweight.llm.near_duplicates import near_duplicate_components
@@ -42,6 +43,11 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_passages(table(spark, tables_dir, "documents"))
 
 
+def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability by a model learned from nine tenths of the documents."""
+    return score_texts(table(spark, tables_dir, "documents").withColumn("held_out", held_out(10)))
+
+
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = table(spark, tables_dir, "embeddings")
