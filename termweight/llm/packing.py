@@ -9,6 +9,7 @@ drain away.
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,9 @@ CACHED_CHUNKS = 400_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+# How the byte-level tokenizer splits text before it merges bytes; a rank file doesn't hold this.
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
 # The tokenizer never joins text across a space that a visible character follows.
 CHUNK_BREAK = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -37,15 +41,16 @@ LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 class TextIds:
     """Token ids of whole texts as little-endian 32-bit bytes, remembering frequent chunks."""
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str):
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        pairs = (line.split() for line in ranks.splitlines())
+        self.tokenizer = Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                                  mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         chunks = CHUNK_BREAK.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
@@ -69,11 +74,11 @@ def cut_lengths(n_ids: int, capacity: int) -> list[int]:
     return [rest] * (rest > 0) + [capacity] * (n_ids // capacity)
 
 
-def _pieces(tokenizer_json: str, capacity: int, end_id: int):
+def _pieces(ranks: str, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextIds(tokenizer_json)
+        encode = TextIds(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -171,15 +176,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
                    end_id: int = END_ID) -> DataFrame:
     """Pack every document into as few sequences of at most ``capacity`` ids as can be found.
 
+    ``tokenizer_file`` lists a byte-level tokenizer's pieces in base64 with their ids.
     ``docs`` needs ``doc_id`` and ``text``; a null or empty text is its end id alone, and
     every row is packed, also when an id or a whole row repeats.  Returns one row per
     piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  Pieces are
     packed in random groups of about ``GROUP_PIECES``, enough for nearly full sequences
     at any total size; only a group's last sequence stays partly empty.
     """
-    tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = Path(tokenizer_file).read_text(encoding="ascii")
     pieces = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                     .mapInArrow(_pieces(tokenizer_json, capacity, end_id), PIECE_SCHEMA), "pieces")
+                     .mapInArrow(_pieces(ranks, capacity, end_id), PIECE_SCHEMA), "pieces")
     whole = (pieces.where(F.col("length") == capacity)
              .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
              .withColumn("offset", F.lit(0).cast("long")))

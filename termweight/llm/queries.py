@@ -25,7 +25,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def held_out(parts: int) -> Column:

@@ -19,7 +19,7 @@ TEXTS = [None, "", " ", "  ", "a", "Hello  world", " lead and trail ", "tab\tand
 
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences_without_gaps(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, length int")
-    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     pieces, bins = defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, tokenizer_file()).collect():
