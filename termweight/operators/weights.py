@@ -1,4 +1,4 @@
-"""TF-ICF weights.
+"""Term weights: frequency in a document times rarity in its corpus.
 
     tf    = log(term_count / doc_size + 1)
     icf   = log((num_docs + 1) / (doc_freq + 1))

@@ -101,6 +101,14 @@ def build_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.build_postings(_plain_counts(listing, lines))
 
 
+def expand_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``corpus, doc_id, term, doc_freq, num_docs``: one row per entry of the inverted index."""
+    listing, lines = _inputs(spark, tables_dir)
+    num_docs = listing.groupBy("corpus").agg(F.count(F.lit(1)).alias("num_docs"))
+    cells = stats.expand_postings(stats.build_postings(_plain_counts(listing, lines)))
+    return cells.join(num_docs, "corpus").select("corpus", "doc_id", "term", "doc_freq", "num_docs")
+
+
 def tf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``corpus, doc_id, term, term_count, doc_size, tf_ratio, tf`` in base 10."""
     listing, lines = _inputs(spark, tables_dir)

@@ -70,7 +70,8 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str
 def run_event_stream(spark: SparkSession, tables_dir: str, root: str,
                      keep_scores: bool) -> fs.CorpusState:
     """Runs the stream job over the event table until all available events are applied."""
-    events = fs.event_stream(spark, tables_dir, file_glob=f"{tables.FILE_EVENTS}.parquet")
+    # Written as a pattern, the path may name one file or a folder of part files.
+    events = fs.event_stream(spark, f"{tables_dir}/{tables.FILE_EVENTS}.parque[t]")
     query = fs.run_stream(spark, events, root, keep_scores)
     query.awaitTermination()
     if query.exception() is not None:

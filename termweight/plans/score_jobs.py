@@ -115,7 +115,8 @@ def score_profile_corpora(spark: SparkSession, tables_dir: str, profile: profile
     scores = scoring.score_corpora(listing, lines, profile)
     table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
-    files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key")
+    files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key",
+                             covering=listing.select("corpus"))
     return _this_run(table, listing)
 
 
@@ -145,13 +146,16 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
     scores = scoring.score_corpora(listing, lines, profiles.CLEAN)
     table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
-    files.write_sorted_lines(word_count_lines(safe), f"{out}/word_count", "key")
+    files.write_sorted_lines(word_count_lines(safe), f"{out}/word_count", "key",
+                             covering=listing.select("corpus"))
+    files.clear_missing(safe, listing, f"{out}/doc_size")
     write_doc_grouped_lines(doc_size_lines(safe), f"{out}/doc_size")
-    files.write_sorted_lines(score_lines(safe, profiles.CLEAN.number_format), f"{out}/scores", "key")
+    files.write_sorted_lines(score_lines(safe, profiles.CLEAN.number_format), f"{out}/scores", "key",
+                             covering=listing.select("corpus"))
     return _this_run(table, listing)
 
 
-def _numbered_stage(lines: DataFrame, out: str) -> DataFrame:
+def _numbered_stage(lines: DataFrame, out: str, listing: DataFrame) -> DataFrame:
     """Numbers ``corpus, line, key`` rows by key bytes, writes the text, returns the rows.
 
     The numbered rows read the sorted table :func:`ordering.number_rows` wrote
@@ -159,7 +163,8 @@ def _numbered_stage(lines: DataFrame, out: str) -> DataFrame:
     """
     numbered = ordering.number_rows(lines, keys.byte_order(F.col("key")), f"{out}/numbered")
     result = numbered.select("corpus", "line_no", "line")
-    files.write_lines(result.select("corpus", "line", "line_no"), f"{out}/lines", F.col("line_no"))
+    files.write_lines(result.select("corpus", "line", "line_no"), f"{out}/lines", F.col("line_no"),
+                      covering=listing.select("corpus"))
     return result
 
 
@@ -170,7 +175,7 @@ def write_word_count_stage(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     counts = scoring.profile_counts(listing, lines, profiles.CLEAN)
     safe = counts.where(keys.is_safe_id(F.col("doc_id")))
-    return _this_run(_numbered_stage(word_count_lines(safe), out), listing)
+    return _this_run(_numbered_stage(word_count_lines(safe), out, listing), listing)
 
 
 def write_doc_size_stage(spark: SparkSession, tables_dir: str,
@@ -180,7 +185,8 @@ def write_doc_size_stage(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     counts = scoring.profile_counts(listing, lines, profiles.CLEAN)
     cells = weights.attach_doc_size(counts.where(keys.is_safe_id(F.col("doc_id"))))
-    table = files.materialize(doc_size_lines(cells), f"{out}/lines_table")
+    table = files.materialize(doc_size_lines(cells), f"{out}/lines_table", covering=listing.select("corpus"))
+    files.clear_missing(table, listing, f"{out}/lines")
     write_doc_grouped_lines(_this_run(table, listing), f"{out}/lines")
     return _this_run(table, listing).select("corpus", "doc_id", "line")
 
@@ -192,8 +198,8 @@ def write_icf_stage(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     cells = scoring.score_corpora(listing, lines, profiles.PLAIN)
     safe = cells.where(keys.is_safe_id(F.col("doc_id")))
-    table = files.materialize(icf_lines(safe), f"{out}/lines_table")
-    files.write_lines(_this_run(table, listing), f"{out}/lines")
+    table = files.materialize(icf_lines(safe), f"{out}/lines_table", covering=listing.select("corpus"))
+    files.write_lines(_this_run(table, listing), f"{out}/lines", covering=listing.select("corpus"))
     return _this_run(table, listing)
 
 
@@ -204,7 +210,7 @@ def write_scores_file(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     cells = scoring.score_corpora(listing, lines, profiles.PLAIN)
     safe = cells.where(keys.is_safe_id(F.col("doc_id")))
-    return _this_run(_numbered_stage(score_lines(safe, "fixed16"), out), listing)
+    return _this_run(_numbered_stage(score_lines(safe, "fixed16"), out, listing), listing)
 
 
 def validate_corpus_listing(spark: SparkSession, tables_dir: str,
@@ -213,5 +219,5 @@ def validate_corpus_listing(spark: SparkSession, tables_dir: str,
     out = _out(spark, output_dir, "validate_corpus_listing")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     table = files.materialize(classify_listing(listing, lines), f"{out}/listing_status")
-    files.write_table(table.where(F.col("status") != "document"), f"{out}/quarantine")
+    files.materialize(table.where(F.col("status") != "document"), f"{out}/quarantine", covering=listing.select("corpus"))
     return _this_run(table, listing)

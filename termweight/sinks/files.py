@@ -52,13 +52,25 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = "corpus",
     return table.where(F.col("_row")).select(*df.schema.fieldNames())
 
 
+def clear_missing(lines: DataFrame, covering: DataFrame, path: str, by: str = "corpus") -> None:
+    """Overwrites with nothing the text folder of every covered value of ``by`` that has no line."""
+    spark = lines.sparkSession
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = spark.createDataFrame([], "value string")
+    for row in covering.select(by).distinct().join(lines.select(by).distinct(), by, "left_anti").toLocalIterator():
+        nothing.write.mode("overwrite").text(f"{path}/{by}={escape(str(row[by]))}")
+
+
 def write_lines(lines: DataFrame, path: str, sort_key: Column | None = None,
-                partitions: int | None = None, by: str = "corpus") -> None:
+                partitions: int | None = None, by: str = "corpus", covering: DataFrame | None = None) -> None:
     """Writes ``<by>, line`` rows as text, one folder per value of ``by``.
 
     With ``sort_key`` the lines of each folder are in ascending order of that
-    key across the part files; otherwise only the grouping is kept.
+    key across the part files; otherwise only the grouping is kept.  ``covering``
+    lists the folders this write replaces also when they get no line.
     """
+    if covering is not None:
+        clear_missing(lines, covering, path, by)
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if sort_key is not None:
@@ -69,14 +81,7 @@ def write_lines(lines: DataFrame, path: str, sort_key: Column | None = None,
      .partitionBy(by).text(path))
 
 
-def write_sorted_lines(lines: DataFrame, path: str, key: str, by: str = "corpus") -> None:
+def write_sorted_lines(lines: DataFrame, path: str, key: str, by: str = "corpus",
+                       covering: DataFrame | None = None) -> None:
     """:func:`write_lines` sorted by the UTF-8 bytes of string column ``key``."""
-    write_lines(lines.select(by, "line", key), path, keys.byte_order(F.col(key)), by=by)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``corpus, part_file, line`` of text files written by :func:`write_lines`."""
-    df = spark.read.option("basePath", path).text(f"{path}/corpus=*")
-    return df.select(F.col("corpus").cast("string").alias("corpus"),
-                     F.regexp_extract(F.input_file_name(), "([^/]*)$", 1).alias("part_file"),
-                     F.col("value").alias("line"))
+    write_lines(lines.select(by, "line", key), path, keys.byte_order(F.col(key)), by=by, covering=covering)

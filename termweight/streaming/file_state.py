@@ -94,15 +94,13 @@ def score_present(files: DataFrame) -> DataFrame:
     return weights.score_tokens(file_terms(files), num_docs, 10.0)
 
 
-def event_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the Parquet event files landing in ``source_dir``."""
+def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the Parquet event files that the path pattern ``source`` matches
+    or that land in the folders it matches."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 class CorpusState:
@@ -235,7 +233,13 @@ class CorpusState:
 
     def _write_snapshot(self, batch_id: int) -> None:
         """Writes the state after ``batch_id``; the vocabulary is written last and its
-        success marker makes the snapshot complete."""
+        success marker makes the snapshot complete.
+
+        A replayed batch finds its complete snapshot and leaves it: reads may already
+        build on it, and the same events give the same state.
+        """
+        if self._snapshot(batch_id) == batch_id:
+            return
         base = f"{self._path('snapshots')}/batch_id={batch_id}"
         self.decided(batch_id).select(*FILE_COLUMNS).write.mode("overwrite").parquet(f"{base}/changes")
         self._count_rows(batch_id).write.mode("overwrite").parquet(f"{base}/counts")

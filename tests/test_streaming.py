@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from termweight.plans import event_queries
 from termweight.streaming import file_state as fs
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -81,3 +83,26 @@ def test_restarts_give_the_uninterrupted_result(spark, out_dir, snapshot_every):
         assert g[:7] == w[:7] and abs(g.score - w.score) < 1e-15
     vocab = {(r.corpus, r.term): (r.doc_freq, r.num_docs) for r in state.vocabulary().collect()}
     assert vocab[("d", "p")] == (1, 2) and ("c", "y") not in vocab
+
+
+def test_a_batch_replayed_after_its_snapshot_changes_nothing(spark, out_dir):
+    state = fs.CorpusState(spark, f"{out_dir}/state", snapshot_every=1)
+    batches = [spark.createDataFrame(_rows(chunk), SCHEMA) for chunk in (EVENTS[:5], EVENTS[5:])]
+    for number, batch in enumerate(batches):
+        state.apply(batch, number)
+        once = sorted(state.scores().collect())
+        for _ in range(2):
+            state.apply(batch, number)
+        assert sorted(state.scores().collect()) == once
+    assert len(once) == _expected(spark)[1].count() > 0
+
+
+def test_a_table_may_be_one_file_or_a_folder(spark, out_dir):
+    events = spark.createDataFrame(_rows(EVENTS), SCHEMA)
+    events.repartition(3).write.parquet(f"{out_dir}/folder/file_events.parquet")
+    events.coalesce(1).write.parquet(f"{out_dir}/single")
+    (Path(out_dir) / "file").mkdir()
+    next(Path(out_dir, "single").glob("part-*")).rename(Path(out_dir) / "file" / "file_events.parquet")
+    rows = [sorted(event_queries.apply_file_events(spark, f"{out_dir}/{kind}", f"{out_dir}/{kind}-state").collect())
+            for kind in ("folder", "file")]
+    assert rows[0] == rows[1] and len(rows[0]) == 3
