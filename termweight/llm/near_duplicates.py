@@ -8,9 +8,9 @@ candidates, a joint maximum-likelihood estimate discards clearly unlike ones, an
 the rest are confirmed on their full shingle sets.
 
 Documents with identical sets are collapsed first.  In a bucket of equal bands each
-member is compared with one leader; only members still in different groups after
-that are compared with each other, so a large group of copies never becomes all
-its pairs.
+member is compared with one leader.  Members still in different groups after that are
+matched on their rarest shingles, which keeps every possible link, so a large group of
+copies never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -149,6 +149,49 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
             .mapInArrow(_confirm(percent), "a long, b long").distinct())
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, block in text_blocks(batch.column("text")):
+            sets = [s for s in block_shingles(block) if len(s)]
+            keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["set_a", "shingles"])
+
+
+def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents from different components that could still be linked.
+
+    A set has to share ``percent`` of its shingles with any set it is linked to.  So two
+    linked sets have a common shingle among the rarest of each, where the rest of either
+    set is too small for a link.  Shingles that no other set holds are counted but not
+    matched.  No link is lost, and documents that resemble a large group only loosely
+    are not compared with its members.  Members of the component that is largest in a
+    bucket are compared with the others there, never with each other.
+    """
+    sets = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+                   .mapInArrow(_shingle_sets, "set_a long, shingles array<long>"), "shingle_sets")
+    held = sets.select("set_a", F.explode("shingles").alias("shingle"))
+    held_twice = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = (held.join(held_twice, "shingle").groupBy("set_a")
+              .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked")))
+    rarest = F.expr(f"slice(ranked, 1, greatest(0, size(ranked) + 1 - cast(({percent} * n_shingles + 99) div 100 as int)))")
+    sizes = apart.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    keys = written(apart.join(sizes, "component").join(ranked, "set_a")
+                   .select("doc_id", "component", "members", "n_shingles", F.explode(rarest.shingle).alias("shingle")),
+                   "rare_shingles")
+    mixed = (keys.groupBy("shingle")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.max(F.struct("members", "component")).component.alias("main"))
+             .where("low < high").select("shingle", "main"))
+    keys = written(keys.join(mixed, "shingle"), "mixed_buckets")
+    return (keys.where("component <> main").alias("x").join(keys.alias("y"), "shingle")
+            .where("y.component = y.main or x.component < y.component")
+            .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct())
+
+
 def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents linked by shingle sets that resemble each other by ``percent`` or more.
 
@@ -184,10 +227,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                        ).where("low < high").select("band")
-    placed = written(placed.join(split, "band", "left_semi"), "split_buckets")
-    across = (placed.alias("x").join(placed.alias("y"), "band").where("x.component < y.component")
-              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-              .distinct().join(stars, ["a", "b"], "left_anti"))
+    apart = placed.join(split, "band", "left_semi").select("doc_id", "component").distinct()
+    apart = written(apart.join(leaders.select("doc_id", "n_shingles", "set_a"), "doc_id"), "split_buckets")
+    across = _sharing_rare_shingles(apart, texts, percent).join(stars, ["a", "b"], "left_anti")
     more = written(_confirmed(across, leaders, texts, percent), "cross_links")
 
     versions = (sketches.where("n_shingles > 0").join(classes, set_key)

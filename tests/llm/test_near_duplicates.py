@@ -96,3 +96,14 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(500).selectExpr("id as a", "id + 1 as b")
     found = connected_components(links, "a", "b").collect()
     assert len(found) == 500 and {r.component for r in found} == {0}
+
+
+def test_loose_and_close_edits_of_one_text_equal_brute_force(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(rng.choice("abcdefgh") if rng.random() < i % 12 / 100 else w for w in base))
+            for i in range(300)]
+    result = grouped(spark, rows).collect()
+    expected = brute_force(rows)
+    assert len({component for _, component in expected.values()}) > 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == expected
