@@ -165,8 +165,9 @@ def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, percent: int) ->
     A set has to share ``percent`` of its shingles with any set it is linked to.  So two
     linked sets have a common shingle among the rarest of each, where the rest of either
     set is too small for a link.  Shingles that no other set holds are counted but not
-    matched.  No link is lost, and documents that resemble a large group only loosely
-    are not compared with its members.  Members of the component that is largest in a
+    matched.  A match must also leave enough shingles from there on, in both sets, for a
+    link; the first common shingle of linked sets always does.  No link is lost, and
+    documents that resemble a large group only loosely are not compared with its members.  Members of the component that is largest in a
     bucket are compared with the others there, never with each other.
     """
     sets = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
@@ -175,10 +176,13 @@ def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, percent: int) ->
     held_twice = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = (held.join(held_twice, "shingle").groupBy("set_a")
               .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked")))
-    rarest = F.expr(f"slice(ranked, 1, greatest(0, size(ranked) + 1 - cast(({percent} * n_shingles + 99) div 100 as int)))")
+    needed = f"cast(({percent} * n_shingles + 99) div 100 as int)"
+    rarest = F.expr(f"slice(ranked, 1, greatest(0, size(ranked) + 1 - {needed}))")
     sizes = apart.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     keys = written(apart.join(sizes, "component").join(ranked, "set_a")
-                   .select("doc_id", "component", "members", "n_shingles", F.explode(rarest.shingle).alias("shingle")),
+                   .select("doc_id", "component", "members", "n_shingles", F.size("ranked").alias("matchable"),
+                           F.posexplode(rarest.shingle).alias("place", "shingle"))
+                   .withColumn("rest", F.col("matchable") - F.col("place")).drop("matchable", "place"),
                    "rare_shingles")
     mixed = (keys.groupBy("shingle")
              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -187,7 +191,7 @@ def _sharing_rare_shingles(apart: DataFrame, texts: DataFrame, percent: int) ->
     keys = written(keys.join(mixed, "shingle"), "mixed_buckets")
     return (keys.where("component <> main").alias("x").join(keys.alias("y"), "shingle")
             .where("y.component = y.main or x.component < y.component")
-            .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
+            .where(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.n_shingles + y.n_shingles)")
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct())
 
@@ -212,10 +216,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
                       "distinct_sets")
 
     member = leaders.select("doc_id", F.explode("bands").alias("band"))
-    bucket = (member.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("first"),
-                                         F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("band", F.col("first.doc_id").alias("leader")))
-    shared = written(member.join(bucket, "band"), "buckets")
+    # The leader is the member with most company over all its bands: others resemble it most.
+    met = written(member.join(member.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band"), "bands")
+    company = met.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    bucket = (met.join(company, "doc_id").groupBy("band")
+              .agg(F.max(F.struct("company", "doc_id")).doc_id.alias("leader")))
+    shared = written(met.select("band", "doc_id").join(bucket, "band"), "buckets")
     # Texts move once: only those in a shared bucket are needed, by both rounds of confirmation.
     texts = written(docs.join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
     stars = shared.where("doc_id <> leader").select(
