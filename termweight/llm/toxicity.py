@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,12 +137,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_odds(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds ratio of each stem with an informative Dirichlet prior, and its z-score."""
+    """Log-odds ratio of each stem with an informative Dirichlet prior, and its expected share of clean words.
+
+    For the ratio the prior is at least half a use, so that a stem without any clean use has a finite weight.
+    """
     both = clean + toxic
     prior = PRIOR_TOKENS * both / both.sum()
-    odds = [np.log((c + prior) / (c.sum() + PRIOR_TOKENS - c - prior)) for c in (toxic, clean)]
-    weight = odds[0] - odds[1]
-    return weight, weight / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
+    least = np.maximum(prior, 0.5)
+    odds = [np.log((c + least) / (c.sum() + least.sum() - c - least)) for c in (toxic, clean)]
+    return odds[0] - odds[1], (clean + prior) / (clean.sum() + PRIOR_TOKENS)
+
+
+def association(clean: np.ndarray, toxic: np.ndarray, clean_texts: int, toxic_texts: int) -> np.ndarray:
+    """Signed root of the log-likelihood ratio that a stem's texts are toxic more or less often than others.
+
+    It compares to a normal deviate like a z-score, and stays valid where a count is zero.
+    """
+    texts = clean_texts + toxic_texts
+    share = (clean + toxic) / texts
+    ratio = np.zeros(len(clean))
+    for held, of in ((clean, clean_texts), (toxic, toxic_texts)):
+        for seen, expected in ((held, of * share), (of - held, of * (1 - share))):
+            ratio += np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-300)), 0.0)
+    return np.sign(toxic / toxic_texts - clean / clean_texts) * np.sqrt(2 * np.maximum(ratio, 0.0))
 
 
 def score_decay(weights: np.ndarray, shares: np.ndarray) -> float:
@@ -156,6 +174,21 @@ def score_decay(weights: np.ndarray, shares: np.ndarray) -> float:
     return high
 
 
+def learn_segments(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> SegmentModel:
+    """A model of the stems whose texts are clearly more, or less, often toxic than others."""
+    marks = counts["mark"].to_numpy().view(np.uint64)
+    clean, toxic, clean_held, toxic_held = (counts[c].to_numpy(float) for c in COUNTS)
+    if not (clean.sum() and toxic.sum()):
+        return SegmentModel(marks[:0], clean[:0], 1.0)
+    # A stem must stand out by its texts: one text that repeats it proves little.
+    weight, share = log_odds(clean, toxic)
+    z = association(clean_held, toxic_held, clean_texts, toxic_texts)
+    strong = np.argsort(-np.abs(z), kind="stable")[:KEPT_STEMS]
+    strong = strong[np.abs(z[strong]) >= MIN_Z]
+    weight = np.where(np.isin(np.arange(len(z)), strong), weight, 0.0)
+    return SegmentModel(marks[strong], weight[strong], score_decay(weight - DRIFT, share))
+
+
 def _evidence(model: SegmentModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,16 +236,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     counts = (training.select("text", "toxic")
               .mapInArrow(_count, "mark long, " + ", ".join(f"{c} long" for c in COUNTS))
               .groupBy("mark").agg(*[F.sum(c).alias(c) for c in COUNTS])).toPandas()
-    clean, toxic, clean_texts, toxic_texts = (counts[c].to_numpy(float) for c in COUNTS)
-    weight, z = np.zeros(len(clean)), np.zeros(len(clean))
-    if clean.sum() and toxic.sum():
-        # A stem must stand out by its texts: one text that repeats it proves little.
-        weight, z = log_odds(clean, toxic)[0], log_odds(clean_texts, toxic_texts)[1]
-    strong = np.argsort(-np.abs(z), kind="stable")[:KEPT_STEMS]
-    strong = strong[np.abs(z[strong]) >= MIN_Z]
-    weight = np.where(np.isin(np.arange(len(z)), strong), weight, 0.0)
-    decay = score_decay(weight - DRIFT, clean / max(clean.sum(), 1))
-    model = SegmentModel(counts["mark"].to_numpy().view(np.uint64)[strong], weight[strong], decay)
+    texts = dict(training.groupBy("toxic").count().toPandas().to_numpy().tolist())
+    model = learn_segments(counts, texts.get(0, 0), texts.get(1, 0))
 
     # The curve is fitted on how many training texts of each label have how much evidence.
     known = (training.select(F.col("toxic").cast("long").alias("key"), "text")

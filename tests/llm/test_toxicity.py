@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from termweight.llm.toxicity import maximal_segments, score_toxicity
 
 BAD = ["grumbok", "snarfel", "blivvet"]
@@ -28,14 +30,14 @@ def test_segments_equal_their_definition():
         assert found == [(a, b, round(s, 9)) for a, b, s in recursive_segments(scores)]
 
 
-def texts(count, seed):
+def texts(count, seed, every=4, bad=BAD, uses=4):
     rng = random.Random(seed)
     words = [f"{a}{b}" for a in ("ta", "re", "mi", "so", "la", "du") for b in ("ban", "cor", "dil", "fen", "gup")]
     for i in range(count):
         text = [rng.choice(words) for _ in range(rng.randint(20, 200))]
-        toxic = i % 4 == 0
-        for _ in range(4 * toxic):
-            text[rng.randrange(len(text))] = rng.choice(BAD) + rng.choice(["", "s", "ish"])
+        toxic = i % every == 0
+        for _ in range(uses * toxic):
+            text[rng.randrange(len(text))] = rng.choice(bad) + rng.choice(["", "s", "ish"])
         yield i, " ".join(text), int(toxic)
 
 
@@ -51,6 +53,18 @@ def test_held_out_documents_get_their_label(spark):
     assert any(bad in text[p.start:p.end] for p in result[0].passages for bad in BAD)
 
 
+@pytest.mark.parametrize("count, every", [(400, 7), (800, 24), (2000, 24)])
+def test_toxic_texts_are_found_with_few_labels_and_where_they_are_rare(spark, count, every):
+    bad = BAD + ["drizzok", "plonkard", "wuzzle", "gromfit", "skelvin", "trobbet", "quaggle"]
+    rows = list(texts(count, 3, every, bad, 3)) + [(count + i, t, y) for i, t, y in texts(400, 4, 4, bad, 3)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:count]], "doc_id long, toxic int")
+    found = {r.doc_id for r in score_toxicity(docs, labels).where("predicted = 1").collect()}
+    toxic = {i for i, _, y in rows[count:] if y}
+    assert len(found & toxic) >= 0.9 * len(toxic)
+    assert len({i for i, _, y in rows[count:] if not y} & found) <= 3
+
+
 def test_odd_rows_are_scored(spark):
     rows = [(1, None), (1, None), (2, ""), (None, "x " * 50000), (3, "123 ?!")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
