@@ -1,7 +1,8 @@
 """Toxicity by maximum-scoring segments.
 
-Every word stem has a log-odds weight between toxic and clean training documents,
-with a Dirichlet prior in proportion to overall frequency.  Less a constant drift,
+Every word has a log-odds weight between toxic and clean training documents, with a
+Dirichlet prior in proportion to overall frequency; a word that training says too
+little about has that of its stem.  Less a constant drift,
 the weights of a text form a sequence whose maximal segments, all found in one pass,
 are its candidate passages.  Extreme-value statistics turn their scores into
 evidence that does not grow with the length of a text, and a logistic curve fitted
@@ -19,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweight.llm.text import TextBlock, text_blocks
+from termweight.llm.text import TextBlock, mix, text_blocks
 from termweight.session import written
 
-STEM_CHARS = 4
+STEM_CHARS = 6
 TRAINING_DOCS = 20_000
-KEPT_STEMS = 20_000
+KEPT_WORDS = 20_000
 PRIOR_TOKENS = 2_000.0
 MIN_Z = 4.0
 DRIFT = 1.0
@@ -35,17 +36,19 @@ COUNTS = ["clean", "toxic", "clean_texts", "toxic_texts"]
 SEGMENTS = "array<struct<start:int,end:int,score:double>>"
 
 
-def stems(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, start and end of every word's stem and each text's first word.
+def word_marks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint of every word and of its stem, start and end of the word, and each text's first word.
 
-    Words are cut at every byte that is no letter; a stem is its first characters.
+    Words are cut at every byte that is no letter; a stem is a word's first characters.
+    No stem has the fingerprint of a word.
     """
     cut = TextBlock(np.where(IS_LETTER[block.data], block.data, np.uint8(32)), block.offsets)
     starts, ends, firsts = cut.words()
     characters = np.append(np.flatnonzero((cut.data & 0xC0) != 0x80), len(cut.data))
     at = np.searchsorted(characters, starts)
     stem_ends = np.minimum(characters[np.minimum(at + STEM_CHARS, len(characters) - 1)], ends)
-    return cut.fingerprints(starts, np.maximum(stem_ends, starts)), starts, ends, firsts
+    stems = mix(cut.fingerprints(starts, np.maximum(stem_ends, starts)) + np.uint64(1))
+    return cut.fingerprints(starts, ends), stems, starts, ends, firsts
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -74,19 +77,25 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
 
 class SegmentModel:
-    """Stem weights with the extreme-value constants of clean text."""
+    """Weights of words and stems with the extreme-value constants of clean text."""
 
     def __init__(self, marks: np.ndarray, weights: np.ndarray, decay: float):
         order = np.argsort(marks)
         self.marks, self.weights, self.decay = marks[order], weights[order], decay
 
+    def look_up(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words or stems the model has, and their weights."""
+        if not len(self.marks):
+            return np.zeros(len(marks), dtype=bool), np.zeros(len(marks))
+        at = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
+        known = self.marks[at] == marks
+        return known, np.where(known, self.weights[at], 0.0)
+
     def passages(self, block: TextBlock) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """Number of words and maximal segments (byte range, score) of each text."""
-        marks, starts, ends, firsts = stems(block)
-        weights = np.full(len(marks), -DRIFT)
-        if len(self.marks):
-            at = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
-            weights += np.where(self.marks[at] == marks, self.weights[at], 0.0)
+        words, stems, starts, ends, firsts = word_marks(block)
+        known, weights = self.look_up(words)
+        weights = np.where(known, weights, self.look_up(stems)[1]) - DRIFT
         sums = np.concatenate([[0.0], np.cumsum(weights)])
         positive = np.flatnonzero(weights > 0)
         cuts = np.searchsorted(positive, firsts)
@@ -119,27 +128,29 @@ class SegmentModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each stem's words in clean and toxic texts, and the texts that hold it."""
+    """Count the uses of each word and each stem in clean and toxic texts, and the texts that hold it."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         for first, block in text_blocks(batch.column("text")):
-            marks, _, _, firsts = stems(block)
-            values, place = np.unique(marks, return_inverse=True)
-            text = np.repeat(np.arange(len(block)), np.diff(firsts))
-            columns = []
-            for once in (False, True):
-                if once:
-                    text, place = np.divmod(np.unique(text * len(values) + place), max(len(values), 1))
-                label = toxic[first + text]
-                columns += [np.bincount(place[label == k], minlength=len(values)) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), *map(pa.array, columns)],
-                                             names=["mark", *COUNTS])
+            words, stems, _, _, firsts = word_marks(block)
+            owner = np.repeat(np.arange(len(block)), np.diff(firsts))
+            for marks, stem_of in ((words, stems), (stems, stems)):
+                values, example, place = np.unique(marks, return_index=True, return_inverse=True)
+                text, columns = owner, []
+                for once in (False, True):
+                    if once:
+                        text, place = np.divmod(np.unique(text * len(values) + place), max(len(values), 1))
+                    label = toxic[first + text]
+                    columns += [np.bincount(place[label == k], minlength=len(values)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values.view(np.int64)), pa.array(stem_of[example].view(np.int64)), *map(pa.array, columns)],
+                    names=["mark", "stem", *COUNTS])
 
 
 def log_odds(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds ratio of each stem with an informative Dirichlet prior, and its expected share of clean words.
+    """Log-odds ratio of each word with an informative Dirichlet prior, and its expected share of clean words.
 
-    For the ratio the prior is at least half a use, so that a stem without any clean use has a finite weight.
+    For the ratio the prior is at least half a use, so that a word without any clean use has a finite weight.
     """
     both = clean + toxic
     prior = PRIOR_TOKENS * both / both.sum()
@@ -174,19 +185,36 @@ def score_decay(weights: np.ndarray, shares: np.ndarray) -> float:
     return high
 
 
-def learn_segments(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> SegmentModel:
-    """A model of the stems whose texts are clearly more, or less, often toxic than others."""
-    marks = counts["mark"].to_numpy().view(np.uint64)
+def clear_weights(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights, zero unless the texts are clearly more, or less, often toxic than others, and clean shares."""
     clean, toxic, clean_held, toxic_held = (counts[c].to_numpy(float) for c in COUNTS)
-    if not (clean.sum() and toxic.sum()):
-        return SegmentModel(marks[:0], clean[:0], 1.0)
-    # A stem must stand out by its texts: one text that repeats it proves little.
     weight, share = log_odds(clean, toxic)
-    z = association(clean_held, toxic_held, clean_texts, toxic_texts)
-    strong = np.argsort(-np.abs(z), kind="stable")[:KEPT_STEMS]
-    strong = strong[np.abs(z[strong]) >= MIN_Z]
-    weight = np.where(np.isin(np.arange(len(z)), strong), weight, 0.0)
-    return SegmentModel(marks[strong], weight[strong], score_decay(weight - DRIFT, share))
+    # A word must stand out by its texts: one text that repeats it proves little.
+    z = np.abs(association(clean_held, toxic_held, clean_texts, toxic_texts))
+    strong = np.argsort(-z, kind="stable")[:KEPT_WORDS]
+    kept = np.zeros(len(z), dtype=bool)
+    kept[strong[z[strong] >= MIN_Z]] = True
+    return np.where(kept, weight, 0.0), share
+
+
+def learn_segments(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> SegmentModel:
+    """A model of the words, and of the stems for other words, that tell toxic from clean texts.
+
+    A word without a clear weight of its own takes its stem's only if no clean text has
+    it, so harmless words are not blamed for what they begin with.
+    """
+    if not (counts["clean"].sum() and counts["toxic"].sum()):
+        return SegmentModel(np.zeros(0, np.uint64), np.zeros(0), 1.0)
+    is_stem = counts["mark"] == counts["stem"]
+    words, stems = counts[~is_stem], counts[is_stem]
+    weight, share = clear_weights(words, clean_texts, toxic_texts)
+    stem_weight, _ = clear_weights(stems, clean_texts, toxic_texts)
+    lent = words["stem"].map(dict(zip(stems["mark"], stem_weight))).to_numpy(float)
+    own = (weight != 0) | (words["clean"].to_numpy() > 0)
+    kept, clear = own & ((weight != 0) | (lent != 0)), stem_weight != 0
+    decay = score_decay(np.where(own, weight, lent) - DRIFT, share)
+    marks = np.concatenate([words["mark"].to_numpy()[kept], stems["mark"].to_numpy()[clear]])
+    return SegmentModel(marks.view(np.uint64), np.concatenate([weight[kept], stem_weight[clear]]), decay)
 
 
 def _evidence(model: SegmentModel):
@@ -234,8 +262,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs))
     training = written(docs.join(F.broadcast(written(chosen, "labels")), "doc_id"), "labelled")
     counts = (training.select("text", "toxic")
-              .mapInArrow(_count, "mark long, " + ", ".join(f"{c} long" for c in COUNTS))
-              .groupBy("mark").agg(*[F.sum(c).alias(c) for c in COUNTS])).toPandas()
+              .mapInArrow(_count, "mark long, stem long, " + ", ".join(f"{c} long" for c in COUNTS))
+              .groupBy("mark", "stem").agg(*[F.sum(c).alias(c) for c in COUNTS])).toPandas()
     texts = dict(training.groupBy("toxic").count().toPandas().to_numpy().tolist())
     model = learn_segments(counts, texts.get(0, 0), texts.get(1, 0))
 

@@ -65,6 +65,16 @@ def test_toxic_texts_are_found_with_few_labels_and_where_they_are_rare(spark, co
     assert len({i for i, _, y in rows[count:] if not y} & found) <= 3
 
 
+def test_harmless_words_are_not_blamed_for_their_beginning(spark):
+    rows = [(i, t + (" worthless pathetic" * 2 if y else " worth path")) for i, t, y in texts(400, 5, 4, BAD, 0)]
+    rows += [(1000, "the path is worth " * 5), (1001, "so worthless and pathetic " * 5), (1002, "so pathetically " * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    result = {r.doc_id: r for r in score_toxicity(docs, labels).where("doc_id >= 1000").collect()}
+    assert [result[i].predicted for i in (1000, 1001, 1002)] == [0, 1, 1]
+    assert not result[1000].passages
+
+
 def test_odd_rows_are_scored(spark):
     rows = [(1, None), (1, None), (2, ""), (None, "x " * 50000), (3, "123 ?!")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
