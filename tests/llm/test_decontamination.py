@@ -29,6 +29,22 @@ def test_a_value_must_keep_its_counterpart(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def pairs(spark, docs, items):
+    found = benchmark_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                               spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_short_items_are_found_whole(spark):
+    items = ["Which of the seven lamps in the hall burns longest?", "Add 12 34 56 78 90 11 and then halve the sum",
+             "What is the boiling point of zinc?", "Name 3 rivers", "Did Ada Bob Cy Dee Eve Flo Gus Hal win?"]
+    docs = [f"Chapter two{gap}{item} And more follows" for gap in ("\n", " ", ". ") for item in items]
+    docs += [item.lower() for item in items]
+    assert pairs(spark, docs, items) == [(i, i % 5) for i in range(20)]
+    others = ["Ada is the boiling point of zinc", "Name 4 rivers", "which of the seven lamps in the hall", "Name\n3", ""]
+    assert pairs(spark, others, items) == []
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
