@@ -45,6 +45,12 @@ def test_short_items_are_found_whole(spark):
     assert pairs(spark, others, items) == []
 
 
+def test_one_edited_value_does_not_hide_a_long_passage(spark):
+    item = ("A baker sells 5 rolls to every guest before noon and keeps the rest of them in a large basket under "
+            "the old wooden table until the evening when 5 children come by")
+    assert pairs(spark, [item.replace("5", "8", 1), item.replace("5", "8")], [item]) == [(0, 0), (1, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
