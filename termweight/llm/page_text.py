@@ -2,7 +2,8 @@
 
 A page becomes a row of text blocks.  A small linear classifier over tags, names,
 links and length gives every block a cost for being content and one for being
-boilerplate; neighbouring blocks pay for different labels, more so the closer they
+boilerplate; what speaks against an element counts less, the more of the page's plain
+text it holds.  Neighbouring blocks pay for different labels, more so the closer they
 are in the document tree.  The cheapest labelling of the whole page is a minimum cut.
 """
 
@@ -24,6 +25,8 @@ MARKUP = re.compile(
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
+# What follows these words in a name is something the element has, lacks or is about.
+ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no|not|tag)[-_]\S*")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -44,37 +47,59 @@ CONTENT_NAMES = set("article content entry main post story text".split())
 NAME_WEIGHT = {-1: -8.0, 1: 2.0}
 LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -5.0, 0.6, -1.0
 SMOOTHNESS, DISTANCE_DECAY = 2.0, 0.5
+FEW_WORDS, RIVAL_WEIGHT = 25, 10
 
 
 class Block:
     """One run of text between block-level tags, with its place in the tree."""
 
-    def __init__(self, text: str, linked: int, path: tuple, lean: float):
-        self.text, self.path = text, path
+    def __init__(self, text: str, linked: int, path: tuple, lean: float, faults: tuple):
+        self.text, self.path, self.faults = text, path, faults
         words = len(text.split())
+        self.plain_words = words * (1 - linked / len(text))
         self.score = BIAS + lean + LINK_WEIGHT * linked / len(text) + LENGTH_WEIGHT * math.log1p(words)
 
 
-def _lean(tag: str, attributes: str, inside: float) -> float:
-    """How much an element's tag and names speak for content, or against it."""
-    lean = TAG_WEIGHT.get(tag, 0.0)
+def _lean(tag: str, attributes: str, inside: float) -> tuple[float, float]:
+    """How much an element's tag and names speak for content, and what speaks against it but may be outweighed."""
+    weights = [TAG_WEIGHT.get(tag, 0.0)]
     if tag == "header" and inside > 0:
-        lean = 0.0
+        weights = [0.0]
+    hidden = 0.0
     if attributes and tag not in ("html", "body"):
-        words = {w for m in NAMES.finditer(attributes) for w in NAME_WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+        words = {w for m in NAMES.finditer(attributes)
+                 for w in NAME_WORD.findall(ABOUT_OTHERS.sub(" ", (m[1] or m[2] or m[3] or "").lower()))}
         if words & BOILERPLATE_NAMES:
-            lean += NAME_WEIGHT[-1]
+            weights.append(NAME_WEIGHT[-1])
         elif words & CONTENT_NAMES:
-            lean += NAME_WEIGHT[1]
+            weights.append(NAME_WEIGHT[1])
         if HIDDEN.search(attributes):
-            lean += NAME_WEIGHT[-1]
-    return lean
+            hidden = NAME_WEIGHT[-1]
+    return sum(w for w in weights if w > 0) + hidden, sum(w for w in weights if w < 0)
+
+
+def outweigh_faults(blocks: list[Block]) -> None:
+    """Lower the cost of an element's tag and names by the share it holds of the page's plain text.
+
+    Its rivals are the blocks outside it that look like content already.
+    """
+    held: dict[int, float] = {}
+    rivals: dict[int, float] = {}
+    for block in blocks:
+        for element, _ in block.faults:
+            held[element] = held.get(element, 0.0) + block.plain_words
+            rivals[element] = rivals.get(element, 0.0) + block.plain_words * (block.score > 0)
+    content = sum(b.plain_words for b in blocks if b.score > 0)
+    for block in blocks:
+        for element, cost in block.faults:
+            outside = content - rivals[element]
+            block.score -= cost * held[element] / (held[element] + FEW_WORDS + RIVAL_WEIGHT * outside)
 
 
 def page_blocks(page: str) -> list[Block]:
     """Cut a page into text blocks; unclosed and misplaced tags are mended as browsers do."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    stack: list[tuple[str, int, float, bool, float]] = [("", 0, 0.0, False, 0.0)]
     parts: list[tuple[str, bool]] = []
     number = 0
 
@@ -82,7 +107,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
         if text:
             linked = sum(len(p) for p, link in parts if link)
-            blocks.append(Block(text, min(linked, len(text)), tuple(e[1] for e in stack if e[0] not in INLINE), stack[-1][2]))
+            blocks.append(Block(text, min(linked, len(text)), tuple(e[1] for e in stack if e[0] not in INLINE),
+                                stack[-1][2], tuple((e[1], e[4]) for e in stack if e[4])))
         parts.clear()
 
     def close(tags: set[str], barrier: set[str]) -> None:
@@ -115,10 +141,11 @@ def page_blocks(page: str) -> list[Block]:
             close(SAME_KIND[tag], {"ul", "ol", "dl", "table", "select"})
         if tag not in VOID and not m[4].endswith("/"):
             number += 1
-            lean = stack[-1][2] + _lean(tag, m[4], stack[-1][2])
-            stack.append((tag, number, lean, stack[-1][3] or tag == "a"))
+            lean, cost = _lean(tag, m[4], stack[-1][2])
+            stack.append((tag, number, stack[-1][2] + lean + cost, stack[-1][3] or tag == "a", cost))
     parts.append((page[last:], stack[-1][3]))
     flush()
+    outweigh_faults(blocks)
     return blocks
 
 

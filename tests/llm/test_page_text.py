@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from termweight.llm.page_text import extract_main_text, main_text, minimum_cut
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
@@ -22,6 +24,23 @@ def test_the_article_alone_is_kept():
                                "Last one has a link in it <ok>.")
 
 
+@pytest.mark.parametrize("opening", [
+    '<div class="content has-sidebar"><article>', '<div><article class="post tag-social">', '<div id="no-comments"><article>',
+    '<div class="page sidebar"><article>', '<div class="social widget"><article>', '<form><div>'])
+def test_a_name_around_the_article_does_not_cost_its_text(opening):
+    story = " ".join(f"Word{i} of a story" for i in range(25))
+    page = (f'<nav><a href="/">Home</a></nav>{opening}<p>{story}</p><p>{story}</p></article></div>'
+            '<div class="comments"><p>Great story, thanks a lot for it!</p></div><footer>Somebody</footer>')
+    assert main_text(page) == f"{story} {story}"
+
+
+def test_long_comments_and_lone_notices_stay_out():
+    story, comment = "A short story of a dozen words or so, told once. " * 5, "I have much more to say about it. " * 30
+    page = f'<article><p>{story}</p></article><div class="comments"><p>{comment}</p></div>'
+    assert main_text(page) == story.strip()
+    assert main_text('<div class="cookie">We use cookies to make this site better for all of its readers.</div>') == ""
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):
