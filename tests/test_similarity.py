@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 
 from termweight.plans import corpus_queries as cq
@@ -49,11 +50,21 @@ def test_approx_similar_documents_recall(spark, tables):
     assert _check_approx(rows, exact, vecs) >= 0.9
 
 
-def test_approx_similar_documents_with_small_buckets(spark, tables):
-    vecs = _vectors(spark, tables)
-    exact = simq.similar_documents(spark, tables).collect()
-    rows = simq.approx_similar_documents(spark, tables, bucket_target=4).collect()
-    assert _check_approx(rows, exact, vecs) > 0.5
+def test_approx_similar_documents_recall_in_a_large_corpus(spark, data_root, out_dir):
+    """4,200 documents of made-up words, each on a few of 300 subjects."""
+    rng = np.random.default_rng(5)
+    lines = []
+    for i in range(4200):
+        common = (rng.pareto(0.9, 40) * 20).astype(int) % 5000
+        subjects = rng.integers(0, 300, 3).repeat(8) * 60 + rng.integers(0, 60, 24)
+        lines.append((i, 0, " ".join([f"w{w}" for w in common] + [f"s{w}" for w in subjects])))
+    listing = [(i, "large", f"{i}.txt", "file", None, None) for i in range(4200)]
+    for name, rows in (("corpus_files", listing), ("file_lines", lines)):
+        schema = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").schema
+        spark.createDataFrame(rows, schema).write.parquet(f"{out_dir}/{name}.parquet")
+    exact = {(r.doc_id, r.other_doc_id) for r in simq.similar_documents(spark, out_dir).collect()}
+    found = {(r.doc_id, r.other_doc_id) for r in simq.approx_similar_documents(spark, out_dir).collect()}
+    assert len(exact) == 4200 * 5 and len(found & exact) >= 0.9 * len(exact)
 
 
 def test_near_duplicates_against_all_pairs(spark, tables):
