@@ -147,16 +147,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["mark", "stem", *COUNTS])
 
 
-def log_odds(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_odds(clean: np.ndarray, toxic: np.ndarray, words: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds ratio of each word with an informative Dirichlet prior, and its expected share of clean words.
 
-    For the ratio the prior is at least half a use, so that a word without any clean use has a finite weight.
+    ``words`` are all clean and toxic ones.  For the ratio the prior is at least half a use,
+    so that a word without any clean use has a finite weight.
     """
-    both = clean + toxic
-    prior = PRIOR_TOKENS * both / both.sum()
+    prior = PRIOR_TOKENS * (clean + toxic) / sum(words)
     least = np.maximum(prior, 0.5)
-    odds = [np.log((c + least) / (c.sum() + least.sum() - c - least)) for c in (toxic, clean)]
-    return odds[0] - odds[1], (clean + prior) / (clean.sum() + PRIOR_TOKENS)
+    odds = [np.log((c + least) / (n + PRIOR_TOKENS - c - prior)) for c, n in ((toxic, words[1]), (clean, words[0]))]
+    return odds[0] - odds[1], (clean + prior) / (words[0] + PRIOR_TOKENS)
 
 
 def association(clean: np.ndarray, toxic: np.ndarray, clean_texts: int, toxic_texts: int) -> np.ndarray:
@@ -185,36 +185,41 @@ def score_decay(weights: np.ndarray, shares: np.ndarray) -> float:
     return high
 
 
-def clear_weights(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights, zero unless the texts are clearly more, or less, often toxic than others, and clean shares."""
-    clean, toxic, clean_held, toxic_held = (counts[c].to_numpy(float) for c in COUNTS)
-    weight, share = log_odds(clean, toxic)
-    # A word must stand out by its texts: one text that repeats it proves little.
-    z = np.abs(association(clean_held, toxic_held, clean_texts, toxic_texts))
-    strong = np.argsort(-z, kind="stable")[:KEPT_WORDS]
-    kept = np.zeros(len(z), dtype=bool)
-    kept[strong[z[strong] >= MIN_Z]] = True
-    return np.where(kept, weight, 0.0), share
+def telling_counts(counts: DataFrame, texts: tuple[int, int]) -> pd.DataFrame:
+    """The counts of clear words, of clearly toxic stems and of all words with such a stem.
+
+    A word is clear if its texts are more, or less, often toxic than others; one text
+    that repeats it proves little.  The rest of the vocabulary stays on the executors.
+    """
+    def clear(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            z = association(frame["clean_texts"].to_numpy(float), frame["toxic_texts"].to_numpy(float), *texts)
+            yield frame.assign(z=z)[np.where(frame["mark"] == frame["stem"], z, np.abs(z)) >= MIN_Z]
+
+    found = written(counts.mapInPandas(clear, counts.schema.simpleString()[7:-1].replace(":", " ") + ", z double"), "clear")
+    strongest = [found.where(kind).orderBy(F.abs("z").desc(), "mark").limit(KEPT_WORDS)
+                 for kind in ("mark = stem", "mark != stem")]
+    stems = strongest[0].select("stem")
+    others = (counts.where("mark != stem").join(F.broadcast(stems), "stem", "left_semi")
+              .join(F.broadcast(strongest[1].select("mark")), "mark", "left_anti").withColumn("z", F.lit(0.0)))
+    return strongest[0].unionByName(strongest[1]).unionByName(others).toPandas()
 
 
-def learn_segments(counts: pd.DataFrame, clean_texts: int, toxic_texts: int) -> SegmentModel:
+def learn_segments(counts: pd.DataFrame, words: tuple[int, int]) -> SegmentModel:
     """A model of the words, and of the stems for other words, that tell toxic from clean texts.
 
     A word without a clear weight of its own takes its stem's only if no clean text has
     it, so harmless words are not blamed for what they begin with.
     """
-    if not (counts["clean"].sum() and counts["toxic"].sum()):
-        return SegmentModel(np.zeros(0, np.uint64), np.zeros(0), 1.0)
-    is_stem = counts["mark"] == counts["stem"]
-    words, stems = counts[~is_stem], counts[is_stem]
-    weight, share = clear_weights(words, clean_texts, toxic_texts)
-    stem_weight, _ = clear_weights(stems, clean_texts, toxic_texts)
-    lent = words["stem"].map(dict(zip(stems["mark"], stem_weight))).to_numpy(float)
-    own = (weight != 0) | (words["clean"].to_numpy() > 0)
-    kept, clear = own & ((weight != 0) | (lent != 0)), stem_weight != 0
-    decay = score_decay(np.where(own, weight, lent) - DRIFT, share)
-    marks = np.concatenate([words["mark"].to_numpy()[kept], stems["mark"].to_numpy()[clear]])
-    return SegmentModel(marks.view(np.uint64), np.concatenate([weight[kept], stem_weight[clear]]), decay)
+    marks, stems, clean, toxic, z = (counts[c].to_numpy() for c in ("mark", "stem", "clean", "toxic", "z"))
+    weight, share = log_odds(clean.astype(float), toxic.astype(float), words)
+    weight = np.where(z != 0, weight, 0.0)
+    is_stem = marks == stems
+    lent = pd.Series(stems).map(dict(zip(marks[is_stem], weight[is_stem]))).fillna(0.0).to_numpy(float)
+    own = is_stem | (z != 0) | (clean > 0)
+    used, share = np.where(own, weight, lent)[~is_stem], share[~is_stem]
+    decay = score_decay(np.append(used, 0.0) - DRIFT, np.append(share, 1 - share.sum()))
+    return SegmentModel(marks[own].view(np.uint64), weight[own], decay)
 
 
 def _evidence(model: SegmentModel):
@@ -261,11 +266,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs))
     training = written(docs.join(F.broadcast(written(chosen, "labels")), "doc_id"), "labelled")
-    counts = (training.select("text", "toxic")
-              .mapInArrow(_count, "mark long, stem long, " + ", ".join(f"{c} long" for c in COUNTS))
-              .groupBy("mark", "stem").agg(*[F.sum(c).alias(c) for c in COUNTS])).toPandas()
+    counts = written(training.select("text", "toxic")
+                     .mapInArrow(_count, "mark long, stem long, " + ", ".join(f"{c} long" for c in COUNTS))
+                     .groupBy("mark", "stem").agg(*[F.sum(c).alias(c) for c in COUNTS]), "word_counts")
+    words = tuple(counts.where("mark != stem").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS[:2]]).first())
     texts = dict(training.groupBy("toxic").count().toPandas().to_numpy().tolist())
-    model = learn_segments(counts, texts.get(0, 0), texts.get(1, 0))
+    model = SegmentModel(np.zeros(0, np.uint64), np.zeros(0), 1.0)
+    if all(words):
+        model = learn_segments(telling_counts(counts, (texts[0], texts[1])), words)
 
     # The curve is fitted on how many training texts of each label have how much evidence.
     known = (training.select(F.col("toxic").cast("long").alias("key"), "text")
