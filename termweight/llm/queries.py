@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweight.llm.backoff_model import score_texts
+from termweight.llm.byte_tokens import decode_ids, encode_texts
+from termweight.llm.centroids import cluster_vectors
 from termweight.llm.conversations import format_conversations
 from termweight.llm.decontamination import benchmark_passages
+from termweight.llm.lexical_search import ranked_search
 from termweight.llm.near_duplicates import near_duplicate_components
 from termweight.llm.nearest_vectors import nearest_vectors
 from termweight.llm.packing import pack_documents
@@ -86,3 +89,22 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation that no longer one begins with, rendered for training."""
     return format_conversations(table(spark, tables_dir, "conversations"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
+    encoded = encode_texts(table(spark, tables_dir, "documents"), tokenizer_file())
+    printed = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return decode_ids(encoded, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(printed, 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its cluster."""
+    return cluster_vectors(table(spark, tables_dir, "embeddings"))
