@@ -9,10 +9,10 @@ rank, and linked bytes tell its neighbours.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,10 @@ from termweight.llm.text import TextBlock, mix, text_blocks
 OTHER, LETTER, NUMBER, SPACE = range(4)
 BUCKET_KEYS = 3
 SEEDS_AT_ONCE = 1 << 10
-CACHED_PIECES = 200_000
+CACHED_PIECES = 500_000
+
+# What a Python worker has merged so far for each vocabulary; it outlives the worker's tasks.
+_merged: dict[int, dict[int, bytes]] = {}
 
 
 @cache
@@ -130,11 +133,13 @@ class PerfectHash:
         return np.where(self.keys[places] == keys, places, -1)
 
 
-def merge_bytes(piece: bytes, pairs: list[int], ranks: dict[bytes, int]) -> list[int]:
+def merge_bytes(piece: bytes, ids: list[int], pairs: list[int], ranks: dict[bytes, int]) -> list[int]:
     """Join the neighbours of lowest rank, leftmost first, until no joined pair is in the vocabulary.
 
-    ``pairs`` has the rank of every two neighbouring bytes, -1 for those without one.  A heap entry packs a pair's rank with where it starts and ends.  It is out of date once
-    the part after its first one no longer ends where the pair does.
+    ``ids`` has the id of every byte and ``pairs`` the rank of every two neighbouring bytes,
+    -1 for those without one.  A heap entry packs a pair's rank with where it starts and
+    ends.  It is out of date once the part after its first one no longer ends where the
+    pair does.
     """
     n = len(piece)
     rank_of = ranks.get
@@ -149,6 +154,7 @@ def merge_bytes(piece: bytes, pairs: list[int], ranks: dict[bytes, int]) -> list
         middle = after[left]
         if after[middle] != end:
             continue
+        ids[left] = entry >> bits + bits
         after[left], after[middle], before[end] = end, n + 1, left
         if end < n:
             last = after[end]
@@ -160,12 +166,11 @@ def merge_bytes(piece: bytes, pairs: list[int], ranks: dict[bytes, int]) -> list
             rank = rank_of(piece[first:end])
             if rank is not None:
                 heappush(heap, (rank << bits | first) << bits | end)
-    ids, place = [], 0
+    joined, place = [], 0
     while place < n:
-        end = after[place]
-        ids.append(ranks[piece[place:end]])
-        place = end
-    return ids
+        joined.append(ids[place])
+        place = after[place]
+    return joined
 
 
 class Vocabulary:
@@ -186,21 +191,21 @@ class Vocabulary:
         for piece, rank in self.ranks.items():
             if len(piece) == 2:
                 self.pair_ranks[piece[0] << 8 | piece[1]] = rank
-        self.merged: dict[int, list[int]] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"merged": {}}
+        self.single_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.name = hash((tuple(self.ranks), tuple(self.ranks.values())))
 
-    def _merge_all(self, block: TextBlock, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
-        """The ids of each piece that is not in the vocabulary, remembering those seen before."""
-        data, merged, result = block.data.tobytes(), self.merged, []
+    def _merge_all(self, block: TextBlock, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The 32-bit ids of each piece that is not in the vocabulary, remembering those seen before."""
+        data, merged, result = block.data.tobytes(), _merged.setdefault(self.name, {}), []
+        singles = self.single_ids[block.data]
         pairs = self.pair_ranks[block.data[:-1].astype(np.int32) << 8 | block.data[1:]]
         for key, start, end in zip(keys.tolist(), starts.tolist(), ends.tolist()):
             ids = merged.get(key)
             if ids is None:
                 if len(merged) >= CACHED_PIECES:
                     merged.clear()
-                ids = merged[key] = merge_bytes(data[start:end], pairs[start:end - 1].tolist(), self.ranks)
+                ids = merged[key] = array("i", merge_bytes(
+                    data[start:end], singles[start:end].tolist(), pairs[start:end - 1].tolist(), self.ranks)).tobytes()
             result.append(ids)
         return result
 
@@ -213,14 +218,14 @@ class Vocabulary:
         kinds, samples, kind = np.unique(keys[missed], return_index=True, return_inverse=True)
         samples = missed[samples]
         merged = self._merge_all(block, kinds, starts[samples], ends[samples])
-        lengths = np.array(list(map(len, merged)), dtype=np.int64)
+        lengths = np.array(list(map(len, merged)), dtype=np.int64) // 4
         sizes = np.ones(len(starts), dtype=np.int64)
         sizes[missed] = lengths[kind]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         ids = np.empty(bounds[-1], dtype=np.int32)
         hit = places >= 0
         ids[bounds[:-1][hit]] = self.ids[places[hit]]
-        flat = np.fromiter(chain.from_iterable(merged), dtype=np.int32, count=lengths.sum())
+        flat = np.frombuffer(b"".join(merged), dtype=np.int32)
         copies = lengths[kind]
         step = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
         ids[np.repeat(bounds[missed], copies) + step] = flat[np.repeat((np.cumsum(lengths) - lengths)[kind], copies) + step]
@@ -252,12 +257,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with one more column ``bytes``: what its ``ids`` stand for; null ids give null."""
     rows = [line.split() for line in Path(tokenizer_file).read_text(encoding="ascii").splitlines()]
-    pieces = {int(rank): base64.b64decode(piece) for piece, rank in rows}
+    pieces = np.full(max((int(rank) for _, rank in rows), default=0) + 1, None, dtype=object)
+    for piece, rank in rows:
+        pieces[int(rank)] = base64.b64decode(piece)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if not ids.is_valid else b"".join(map(pieces.__getitem__, ids.values.to_pylist()))
-                     for ids in batch.column("ids")]
+            texts = [b"".join(pieces[ids.values.to_numpy()].tolist()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, "bytes"])
 
