@@ -26,7 +26,7 @@ from termweight.llm.text import TextBlock, mix, text_blocks
 OTHER, LETTER, NUMBER, SPACE = range(4)
 BUCKET_KEYS = 3
 SEEDS_AT_ONCE = 1 << 10
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 
 # What a Python worker has merged so far for each vocabulary; it outlives the worker's tasks.
 _merged: dict[int, dict[int, bytes]] = {}
