@@ -293,7 +293,12 @@ def compare_tokenizer_profiles(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- duplicates
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``corpus, doc_id, group_first, group_size`` for documents with byte-identical texts.
+    """``corpus, doc_id, group_first, group_size`` for documents with byte-identical texts."""
+    return duplicate_texts(*_inputs(spark, tables_dir))
+
+
+def duplicate_texts(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """``corpus, doc_id, group_first, group_size`` of the documents whose text another one of the corpus has.
 
     A line's offset is its position in the file, so two texts are identical
     exactly when they hold the same (offset, line) pairs.  Each document gets a
@@ -302,7 +307,6 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     pairs), so no text is assembled; documents sharing a fingerprint within a
     corpus form a group.  Empty texts are left out.
     """
-    listing, lines = _inputs(spark, tables_dir)
     doc_lines = src.document_lines(listing, lines)
     prints = doc_lines.groupBy("corpus", "doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"),

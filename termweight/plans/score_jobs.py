@@ -15,6 +15,7 @@ tab, newline or carriage return are refused by the writers and listed in a
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,10 @@ from termweight.functions import keys, numbers
 from termweight.operators import ordering, weights
 from termweight.plans import profiles, scoring
 from termweight.plans.corpus_queries import classify_listing
-from termweight.session import workspace
+from termweight.session import fresh_workspace, workspace, written
 from termweight.sinks import files
+from termweight.sinks.text_folders import write_text_folders
+from termweight.sources import text_files
 from termweight.sources.corpus import documents
 
 log = logging.getLogger(__name__)
@@ -107,17 +110,47 @@ def write_doc_grouped_lines(lines: DataFrame, path: str) -> None:
      .partitionBy("corpus").text(path))
 
 
+def store_scores(scores: DataFrame, listing: DataFrame, profile: profiles.Profile, out: str,
+                 covering: DataFrame | None = None) -> DataFrame:
+    """Writes the score table and the sorted score files of the listed corpora; returns the table.
+
+    Scores that an earlier run left for a corpus are replaced, also when the corpus has none
+    now.  ``covering`` (``corpus``) lists the corpora to replace if the listing lacks some.
+    """
+    covering = listing.select("corpus") if covering is None else covering
+    table = files.materialize(scores, f"{out}/scores_table", covering=covering)
+    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
+    files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key", covering=covering)
+    return _this_run(table, listing)
+
+
 def score_profile_corpora(spark: SparkSession, tables_dir: str, profile: profiles.Profile,
                           output_dir: str | None = None, job: str | None = None) -> DataFrame:
     """Scores every corpus with ``profile``; writes the table and the sorted score files."""
     out = _out(spark, output_dir, job or f"score_{profile.name}_corpora")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
-    scores = scoring.score_corpora(listing, lines, profile)
-    table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
-    safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
-    files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key",
-                             covering=listing.select("corpus"))
-    return _this_run(table, listing)
+    return store_scores(scoring.score_corpora(listing, lines, profile), listing, profile, out)
+
+
+def score_folders(spark: SparkSession, folders: Sequence[str], output_dir: str) -> DataFrame:
+    """Plain scores of corpora kept as folders of text files, one folder per corpus.
+
+    Documents are the files directly in a folder whose name starts with neither '.' nor
+    '_'; every entry counts towards ``num_docs``.  Returns and writes what
+    :func:`score_plain_corpora` does, from the folders alone.
+    """
+    listing, lines = text_files.read_text_corpora(spark, folders)
+    counts = written(scoring.profile_counts(listing, lines, profiles.PLAIN), "folder_counts")
+    scores = weights.score_counts(counts, scoring.num_docs(listing, profiles.PLAIN.num_docs_basis))
+    return store_scores(scores, listing, profiles.PLAIN, output_dir.rstrip("/"))
+
+
+def score_text_folders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stores every corpus as a folder of text files, then scores the folders by :func:`score_folders`."""
+    root = fresh_workspace(spark, "text_folders")
+    write_text_folders(*tables.listing_and_lines(spark, tables_dir), root)
+    folders = text_files.corpus_folders(f"{root}/corpora")
+    return score_folders(spark, folders, _out(spark, output_dir, "score_text_folders"))
 
 
 def score_plain_corpora(spark: SparkSession, tables_dir: str,
