@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from termweight import tables
 from termweight.functions import tokens as tok
-from termweight.session import workspace
+from termweight.operators import overlay, stats
+from termweight.plans import profiles, score_jobs, scoring
+from termweight.session import workspace, written, written_or_none
+from termweight.streaming import arrivals
 from termweight.streaming import file_state as fs
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -67,16 +70,49 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str, output_dir: str
     return workspace(spark, job, source)
 
 
+def event_source(tables_dir: str) -> str:
+    """A path pattern for the event table, which may be one file or a folder of part files."""
+    return f"{tables_dir}/{tables.FILE_EVENTS}.parque[t]"
+
+
+def current_root(spark: SparkSession, source: str, root: str) -> str:
+    """The folder under ``root`` with the state to continue from.
+
+    A stream reads each event file once, by its path.  If a file that was read has since
+    been replaced, its events are not those that were applied, so the state starts over in
+    a new folder and every event is read again.  New files just continue the old state.
+    """
+    files = (spark.read.schema(fs.EVENT_SCHEMA).parquet(source)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                     F.col("_metadata.file_modification_time").alias("modified_at")).distinct())
+    now = written(files, "event_files")
+    version = 0
+    while True:
+        state = f"{root}/version={version}"
+        seen = written_or_none(spark, f"{state}/event_files")
+        if seen is None:
+            break
+        other = (F.col("s.size") != F.col("n.size")) | (F.col("s.modified_at") != F.col("n.modified_at"))
+        if seen.alias("s").join(now.alias("n"), "path").where(other).isEmpty():
+            break
+        version += 1
+    now.write.mode("overwrite").parquet(f"{state}/event_files")
+    return state
+
+
 def run_event_stream(spark: SparkSession, tables_dir: str, root: str,
                      keep_scores: bool) -> fs.CorpusState:
     """Runs the stream job over the event table until all available events are applied."""
-    # Written as a pattern, the path may name one file or a folder of part files.
-    events = fs.event_stream(spark, f"{tables_dir}/{tables.FILE_EVENTS}.parque[t]")
-    query = fs.run_stream(spark, events, root, keep_scores)
+    source = event_source(tables_dir)
+    root = current_root(spark, source, root)
+    _finish(fs.run_stream(spark, fs.event_stream(spark, source), root, keep_scores))
+    return fs.CorpusState(spark, root)
+
+
+def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return fs.CorpusState(spark, root)
 
 
 def apply_file_events(spark: SparkSession, tables_dir: str,
@@ -103,6 +139,55 @@ def streaming_scores(spark: SparkSession, tables_dir: str,
     return state.scores()
 
 
+def resumed_stream_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``corpus, doc_id, term, score`` of every present file, continuing where an earlier run stopped.
+
+    Progress and state are stored with every micro-batch.  A run that was stopped, or lost
+    its machine in the middle of a batch, is started again by the same call: finished
+    batches are not repeated, and the unfinished one replaces what it had written.
+    """
+    root = _stream_root(spark, "resumed_stream_scores", tables_dir, output_dir)
+    state = run_event_stream(spark, tables_dir, root, keep_scores=True)
+    return state.scores().select("corpus", "doc_id", "term", "score")
+
+
+def score_arriving_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plain scores of every file version in the event stream, against the corpora as last scanned.
+
+    See :func:`termweight.streaming.arrivals.score_versions` for the columns.
+    """
+    source = event_source(tables_dir)
+    root = current_root(spark, source, _stream_root(spark, "score_arriving_files", tables_dir, output_dir))
+    listing, lines = tables.listing_and_lines(spark, tables_dir)
+    num_docs = written(scoring.num_docs(listing, profiles.PLAIN.num_docs_basis), "standing_sizes")
+    counts = scoring.profile_counts(listing, lines, profiles.PLAIN)
+    vocab = written(stats.doc_frequencies(counts, num_docs), "standing_vocabulary")
+    _finish(arrivals.run_arrivals(fs.event_stream(spark, source), vocab, num_docs, root))
+    return arrivals.arrival_scores(spark, root)
+
+
+# ---------------------------------------------------------------- batch updates
+
+def score_updated_corpora(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plain scores of the scanned corpora after the changes that the event feed reports.
+
+    The updated corpora are stored in ``output_dir`` as ``corpus_files.parquet`` and
+    ``file_lines.parquet``, in the form every job reads, so it must not be the folder of the
+    input.  Scores of removed files and corpora are replaced along with the others.
+    """
+    out = (output_dir or workspace(spark, "score_updated_corpora")).rstrip("/")
+    listing, lines = tables.listing_and_lines(spark, tables_dir)
+    events = tables.load(spark, tables_dir, tables.FILE_EVENTS)
+    changes = overlay.applied_changes(listing, events)
+    tables.store(overlay.updated_listing(listing, changes), out, tables.CORPUS_FILES)
+    entries = tables.load(spark, out, tables.CORPUS_FILES)
+    tables.store(overlay.updated_lines(entries, lines, events), out, tables.FILE_LINES)
+    new_lines = tables.load(spark, out, tables.FILE_LINES)
+    covering = listing.select("corpus").union(events.select("corpus")).distinct()
+    scores = scoring.score_corpora(entries, new_lines, profiles.PLAIN)
+    return score_jobs.store_scores(scores, entries, profiles.PLAIN, out, covering)
+
+
 # ---------------------------------------------------------------- batch reports
 
 def files_as_of(spark: SparkSession, tables_dir: str,
