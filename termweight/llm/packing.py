@@ -26,7 +26,7 @@ from termweight.session import written
 CAPACITY = 1024
 END_ID = 2
 GROUP_PIECES = 50_000
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 150_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 

@@ -136,18 +136,23 @@ def _ranges(keys: np.ndarray, first: np.ndarray, owner: np.ndarray, offset: np.n
                      "starts": size.astype(np.int32)})
 
 
-def _match_suffixes(length: int):
-    """Within a bucket of whole trigger groups, find the starts whose strings another phrase holds too."""
+def _match_suffixes(length: int, keep_first: bool):
+    """Within a bucket of whole trigger groups, find the starts whose strings another phrase holds too.
+
+    With ``keep_first`` the first place of each string, by text key and start, is left out.
+    """
     def run(bucket: pa.Table) -> pa.Table:
         starts = bucket["starts"].to_numpy().astype(np.int64)
         owner, marks = _suffixes(bucket["content"].combine_chunks(), starts, length)
-        order = np.argsort(marks, kind="stable")
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
+        places = (bucket["start"].to_numpy()[owner] + offset, bucket["text_key"].to_numpy()[owner])
+        order = np.lexsort((*places, marks)) if keep_first else np.argsort(marks, kind="stable")
         same = marks[order][1:] == marks[order][:-1]
         repeated = np.zeros(len(marks), dtype=bool)
         repeated[order[1:][same]] = True
-        repeated[order[:-1][same]] = True
-        offset = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-        repeated &= (bucket["n"].to_numpy() == 1)[owner]
+        if not keep_first:
+            repeated[order[:-1][same]] = True
+            repeated &= (bucket["n"].to_numpy() == 1)[owner]
         return _ranges(bucket["text_key"].to_numpy(), bucket["start"].to_numpy(), owner[repeated], offset[repeated])
     return run
 
@@ -200,9 +205,11 @@ def _describe(length: int):
     return run
 
 
-def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phrases: int) -> DataFrame:
+def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phrases: int, keep_first: bool = False) -> DataFrame:
     """The starts of repeated strings, as a list of ranges for each ``text_key`` that has any.
 
+    With ``keep_first`` the first place of each string, by text key and start, is left out.
+
     Different phrases around one trigger are compared within one task up to
     ``local_phrases`` of them; the suffixes of larger groups are counted by a shuffle.
     """
@@ -212,10 +219,11 @@ def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phra
 
     dictionary = written(found.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "start", "starts")).alias("at")), "dictionary")
-    whole = (found.join(dictionary.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
-             .select("text_key", "start", "starts").distinct())
+    first = (F.col("text_key") == F.col("at.text_key")) & (F.col("start") == F.col("at.start"))
+    whole = (found.join(dictionary.where("n > 1").select("trigger", "phrase", "at"), ["trigger", "phrase"])
+             .where(~first if keep_first else F.lit(True)).select("text_key", "start", "starts").distinct())
     mixed = (dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n_phrases"), F.min("n").alias("fewest"))
-             .where("n_phrases > 1 and fewest = 1").select("trigger", "n_phrases"))
+             .where("n_phrases > 1" if keep_first else "n_phrases > 1 and fewest = 1").select("trigger", "n_phrases"))
     wanted = (dictionary.join(mixed, "trigger").groupBy("at.text_key")
               .agg(F.collect_list(F.struct("trigger", "n", "at.start", "at.starts")).alias("wanted")))
 
@@ -225,10 +233,12 @@ def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phra
     small = content.where(F.col("n_phrases") <= local_phrases)
     buckets = small.count() // BUCKET_PHRASES + 1
     near = (small.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(buckets)).alias("bucket"))
-            .applyInArrow(_match_suffixes(length), RANGES))
+            .applyInArrow(_match_suffixes(length, keep_first), RANGES))
     suffixes = content.where(F.col("n_phrases") > local_phrases).mapInArrow(_list_suffixes(length), "mark long, " + RANGES)
-    shared = suffixes.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    far = suffixes.join(shared, "mark", "left_semi").select("text_key", "start", "starts")
+    shared = (suffixes.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "start")).alias("at"))
+              .where("n > 1").select("mark", "at"))
+    far = (suffixes.join(shared, "mark").where(~first if keep_first else F.lit(True))
+           .select("text_key", "start", "starts"))
 
     return (whole.union(near).union(far).groupBy("text_key")
             .agg(F.collect_list(F.struct("start", "starts")).alias("ranges")))
@@ -255,9 +265,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrases: int = LOCAL_PHRASES) -> DataFrame:
-    """``docs`` with every repeated passage cut out of ``text``, all other columns as they are.
+    """``docs`` with every repeated passage cut out of ``text`` but at one of its places, all other columns as they are.
 
-    Characters of which only some bytes repeat go as a whole; a null text stays null.
+    Each repeated string stays at its first place, in an order of texts by a hash of their
+    content, so nothing is lost from the corpus.  Equal texts are treated alike: drop exact
+    copies before.  Characters of which only some bytes repeat go as a whole; a null text stays null.
     """
     @F.pandas_udf("string")
     def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
@@ -266,7 +278,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrase
         return pd.Series(kept, dtype=object)
 
     key = F.xxhash64("text").alias("text_key")
-    found = _repeated_ranges(docs.select(key, "text"), _packed(docs), length, local_phrases)
+    found = _repeated_ranges(docs.select(key, "text"), _packed(docs), length, local_phrases, keep_first=True)
     rows = docs.select(F.struct("*").alias("row"), key).join(found, "text_key", "left")
     return rows.select(*[(F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(cut("row.text", "ranges")).alias("text")
                           if name == "text" else F.col("row")[name].alias(name)) for name in docs.columns])

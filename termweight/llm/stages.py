@@ -15,22 +15,27 @@ from termweight.llm.word_languages import UNKNOWN, train_language_model, with_la
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any recognisable language; a missing ``lang`` becomes the one found."""
-    found = with_languages(docs, train_language_model(docs.where(~held_out(5))))
+    found = with_languages(docs, train_language_model(docs.where(~held_out(5)))).select("row", "found.lang_pred")
     return found.where(F.col("lang_pred") != UNKNOWN).select(
         *[F.coalesce("row.lang", "lang_pred").alias("lang") if name == "lang" else F.col("row")[name].alias(name)
           for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates, and repeated rows once."""
-    copies = near_duplicate_components(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    content = F.xxhash64("text").alias("text_key")
-    return (docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), "doc_id", content)
+    """Keep the document with the smallest id of every group of near duplicates, and repeated rows once.
+
+    Documents without an id come after all others, so a copy with an id is kept before them.
+    """
+    stand_in = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", stand_in).alias("doc_id"), "text",
+                       F.xxhash64("text").alias("text_key"))
+    copies = near_duplicate_components(rows).where("not kept").select("doc_id").distinct()
+    return (rows.drop("text").join(copies, "doc_id", "left_anti")
             .dropDuplicates(["doc_id", "text_key"]).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that occur more than once, and the documents of which nothing is left."""
+    """Remove passages that occur more than once, but for one of them, and the documents of which nothing is left."""
     kept = remove_repeated_passages(docs).where(F.length(F.trim("text")) > 0)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from termweight.llm.text import TextBlock, mix, text_blocks
 from termweight.llm.toxicity import IS_LETTER
@@ -127,13 +126,16 @@ class LanguageModel:
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the features of training texts into runs of ``SAMPLE_WORDS`` words."""
+    """Cut the features of training texts into runs of ``SAMPLE_WORDS`` words; a shorter text is repeated to fill one."""
     for batch in batches:
         languages = batch.column("lang")
         for first, block in text_blocks(batch.column("text")):
             features, _, firsts = word_features(block)
             rows, owners = [], []
             for text in range(len(block)):
+                if 0 < firsts[text + 1] - firsts[text] < SAMPLE_WORDS:
+                    rows.append(np.resize(features[firsts[text]:firsts[text + 1]], (SAMPLE_WORDS, features.shape[1])).tobytes())
+                    owners.append(first + text)
                 for start in range(firsts[text], firsts[text + 1] - SAMPLE_WORDS + 1, SAMPLE_WORDS):
                     rows.append(features[start:start + SAMPLE_WORDS].tobytes())
                     owners.append(first + text)
@@ -172,30 +174,28 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def _predict(model: LanguageModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-            for first, block in text_blocks(batch.column("text")):
-                chance, _, firsts = model.label(block)
-                best, score = np.full(len(block), len(model.languages)), np.zeros(len(block))
-                sums = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, axis=0, dtype=np.float64)])
-                mean = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)[:, None]
-                rows = np.flatnonzero(known[first:first + len(block)]) if model.languages else []
-                if len(rows):
-                    best[rows], score[rows] = mean[rows].argmax(axis=1), np.clip(mean[rows].max(axis=1), 0, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(first, len(block)), pa.array(names[best], pa.string()), pa.array(score)],
-                    names=["row", "lang_pred", "score"])
+    """A column function from texts to their language and score; only texts travel to Python."""
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+
+    def run(texts: pa.Array) -> pa.Array:
+        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+        for first, block in text_blocks(texts) if model.languages else ():
+            chance, _, firsts = model.label(block)
+            sums = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, axis=0, dtype=np.float64)])
+            mean = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)[:, None]
+            rows = slice(first, first + len(block))
+            best[rows], score[rows] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], names=["lang_pred", "score"])
     return run
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row of ``docs`` as a struct ``row``, with ``lang_pred`` and ``score``."""
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    schema = StructType([StructField("row", docs.schema), StructField("lang_pred", StringType()),
-                         StructField("score", DoubleType())])
-    return docs.select(F.struct("*").alias("row"), "text", letters.alias("has_letter")).mapInArrow(_predict(model), schema)
+    """Every row of ``docs`` as a struct ``row``, with a struct ``found`` of ``lang_pred`` and ``score``."""
+    # Not to be run again for a filter on its result.
+    predict = F.arrow_udf(_predict(model), "lang_pred string, score double").asNondeterministic()
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    found = F.when(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), F.col("found")).otherwise(unknown)
+    return docs.select(F.struct("*").alias("row"), "text", predict("text").alias("found")).select("row", found.alias("found"))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -206,4 +206,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with score 0, and so is every text if nothing was learned.
     """
     return (with_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
-            .select("row.doc_id", "lang_pred", "score"))
+            .select("row.doc_id", "found.lang_pred", "found.score"))

@@ -57,3 +57,11 @@ def test_nothing_to_learn(spark):
     model = train_language_model(docs)
     assert [r.lang_pred for r in predict_languages(docs, model).collect()] == ["und"]
     assert predict_languages(docs.limit(0), model).count() == 0
+
+
+def test_short_texts_teach_too(spark):
+    rng = random.Random(5)
+    rows = [(i, text(lang, 6, rng), lang) for i, lang in enumerate(sorted(SYLLABLES) * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in predict_languages(docs, train_language_model(docs.where("doc_id % 4 > 0"))).collect()}
+    assert sum(found[i] == lang for i, _, lang in rows) >= 0.98 * len(rows)
