@@ -17,7 +17,10 @@ from termweight import tables
 from termweight.functions import keys
 from termweight.functions import tokens as tok
 from termweight.operators import ordering, reconcile, stats, weights
+from termweight.operators.cooccurrence import term_partners
+from termweight.operators.summaries import best_lines
 from termweight.plans import profiles, scoring
+from termweight.session import written
 from termweight.sources import corpus as src
 
 
@@ -290,6 +293,17 @@ def compare_tokenizer_profiles(spark: SparkSession, tables_dir: str) -> DataFram
     return reconcile.diff_results(plain, clean, ["corpus", "doc_id", "term"], "term_count")
 
 
+def term_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each term's k partners that share documents with it most often beyond chance."""
+    return term_partners(written(_plain_counts(*_inputs(spark, tables_dir)), "partner_counts"), k)
+
+
+def summarize_documents(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """``corpus, doc_id, rank, line_offset, line, similarity``: each document's k most telling lines."""
+    listing, lines = _inputs(spark, tables_dir)
+    return best_lines(src.document_lines(listing, lines), scoring.num_docs(listing, profiles.PLAIN.num_docs_basis), k)
+
+
 # ---------------------------------------------------------------- duplicates
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

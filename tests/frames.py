@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "termweight" / "plans" / "sql"
-TABLES = ("corpus_files", "file_lines", "file_events", "stage_lines", "run_manifest")
+TABLES = ("corpus_files", "file_lines", "file_events", "stage_lines", "run_manifest", "stage_files")
 
 
 def duck(tables_dir: str, sql_name: str) -> tuple[list[str], list[tuple]]:
