@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,15 +159,16 @@ def drain_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
 
 
 def _pack_group(capacity: int):
-    def run(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
+    def run(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")])
         lengths = pieces["length"].to_numpy()
-        sequence, offset = np.zeros(len(pieces), dtype=np.int64), np.zeros(len(pieces), dtype=np.int64)
+        sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
         for number, items in enumerate(drain_bins(best_fit(lengths, capacity), lengths, capacity)):
             sequence[items] = number
             offset[items] = np.cumsum(lengths[items]) - lengths[items]
-        group = pieces.pop("pack_group").to_numpy().astype(np.int64)
-        return pieces.assign(sequence_id=(group << 32) + sequence, offset=offset)
+        sequence += pieces["pack_group"].to_numpy().astype(np.int64) << 32
+        return (pieces.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(offset)))
     return run
 
 
@@ -194,5 +194,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     packed = (short.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "length"),
                                                     F.lit(groups)).cast("int"))
               .groupBy("pack_group")
-              .applyInPandas(_pack_group(capacity), PIECE_SCHEMA + ", sequence_id long, offset long"))
+              .applyInArrow(_pack_group(capacity), PIECE_SCHEMA + ", sequence_id long, offset long"))
     return whole.union(packed)

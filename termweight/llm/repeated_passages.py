@@ -19,7 +19,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -205,6 +204,14 @@ def _describe(length: int):
     return run
 
 
+def _cut(length: int):
+    """A column function that removes the given ranges from texts; null where there are none."""
+    def run(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return pa.array([_without(text.as_buffer().to_pybytes(), _spans(own.as_py(), length)).decode(errors="ignore")
+                         if text.is_valid and own.is_valid else None for text, own in zip(texts, ranges)], pa.string())
+    return run
+
+
 def _repeated_ranges(docs: DataFrame, packed: DataFrame, length: int, local_phrases: int, keep_first: bool = False) -> DataFrame:
     """The starts of repeated strings, as a list of ranges for each ``text_key`` that has any.
 
@@ -271,12 +278,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, local_phrase
     content, so nothing is lost from the corpus.  Equal texts are treated alike: drop exact
     copies before.  Characters of which only some bytes repeat go as a whole; a null text stays null.
     """
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
-        kept = [t if r is None else _without(t.encode(), _spans(list(r), length)).decode(errors="ignore")
-                for t, r in zip(text, ranges)]
-        return pd.Series(kept, dtype=object)
-
+    # Not to be run again for a filter on its result.
+    cut = F.arrow_udf(_cut(length), "string").asNondeterministic()
     key = F.xxhash64("text").alias("text_key")
     found = _repeated_ranges(docs.select(key, "text"), _packed(docs), length, local_phrases, keep_first=True)
     rows = docs.select(F.struct("*").alias("row"), key).join(found, "text_key", "left")

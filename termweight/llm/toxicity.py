@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweight.llm.text import TextBlock, mix, text_blocks
+from termweight.llm.text import IS_LETTER, TextBlock, mix, text_blocks
 from termweight.session import written
 
 STEM_CHARS = 6
@@ -30,8 +30,6 @@ PRIOR_TOKENS = 2_000.0
 MIN_Z = 4.0
 DRIFT = 1.0
 
-IS_LETTER = np.zeros(256, dtype=bool)
-IS_LETTER[97:123] = IS_LETTER[65:91] = IS_LETTER[128:] = True
 COUNTS = ["clean", "toxic", "clean_texts", "toxic_texts"]
 SEGMENTS = "array<struct<start:int,end:int,score:double>>"
 

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweight.llm.text import TextBlock, mix, text_blocks
-from termweight.llm.toxicity import IS_LETTER
+from termweight.llm.text import IS_LETTER, TextBlock, mix, text_blocks
 from termweight.session import written
 
 FEATURES = 1 << 16
