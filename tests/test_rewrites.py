@@ -8,8 +8,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from termweight.plans import score_jobs
+from termweight.plans import run_jobs, score_jobs
+
+from corpus_rows import corpus_tables
 
 FILES = "file_id bigint, corpus string, file_name string, entry_kind string, byte_size bigint, modified_at timestamp"
 LINES = "file_id bigint, line_offset bigint, line string"
@@ -38,3 +41,19 @@ def test_an_emptied_corpus_leaves_nothing_behind(spark, out_dir, job):
     text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(out)
     assert not [r.value for r in text.collect() if "green" in r.value]
     assert [r.value for r in text.collect() if "red" in r.value]
+
+
+def test_a_corpus_whose_files_became_empty_keeps_no_old_line(spark, out_dir):
+    """Made-up tables: one corpus, first with two lines and then with none."""
+    listing, lines = corpus_tables(spark, {"a.txt": "one two\ntwo three\n"})
+    listing.withColumn("modified_at", F.lit(None).cast("timestamp")).write.parquet(f"{out_dir}/t/corpus_files.parquet")
+    runs = [(1, "c", "plain", 1, "failed")]
+    (spark.createDataFrame(runs, "run_id bigint, corpus string, profile string, num_docs bigint, status string")
+     .withColumn("started_at", F.timestamp_seconds(F.lit(0))).withColumn("finished_at", F.lit(None).cast("timestamp"))
+     .withColumn("output_path", F.lit(""))).write.parquet(f"{out_dir}/t/run_manifest.parquet")
+    for number, table in enumerate((lines, lines.limit(0))):
+        table.write.mode("overwrite").parquet(f"{out_dir}/t/file_lines.parquet")
+        for job in (run_jobs.rerun_stale_corpora, run_jobs.refresh_changed_corpora):
+            rows = job(spark, f"{out_dir}/t", f"{out_dir}/{job.__name__}").count()
+            stored = spark.read.text(f"{out_dir}/{job.__name__}/scores").count()
+            assert rows == stored == (0 if number else 3)

@@ -15,15 +15,15 @@ from termweight.plans import profiles, score_jobs, scoring
 from corpus_rows import corpus_tables
 
 # Three short documents and the base-10 scores they must give (num_docs = 3).
-LOREM = {
-    "doc1": "Lorem ipsum dolor ipsum sit ipsum\n",
-    "doc2": "Vituperata incorrupte at ipsum pro quo\n",
-    "doc3": "Has persius disputationi id simul",
+SONGS = {
+    "doc1": "Down river past river to river\n",
+    "doc2": "My boat met every river bend\n",
+    "doc3": "Nobody sings when stars fall",
 }
-LOREM_IPSUM_DOC1 = 0.02200061943418167
-LOREM_IPSUM_DOC2 = 0.00836424731643045
-LOREM_SINGLE_SIZE6 = 0.02015299179222096
-LOREM_SINGLE_SIZE5 = 0.023835930154385128
+SHARED_SCORE_DOC1 = 0.02200061943418167
+SHARED_SCORE_DOC2 = 0.00836424731643045
+SINGLE_SCORE_SIZE6 = 0.02015299179222096
+SINGLE_SCORE_SIZE5 = 0.023835930154385128
 
 
 def _scores(spark, docs, profile=profiles.PLAIN, extra=()):
@@ -33,20 +33,20 @@ def _scores(spark, docs, profile=profiles.PLAIN, extra=()):
 
 
 def test_three_document_corpus(spark):
-    got = _scores(spark, LOREM)
+    got = _scores(spark, SONGS)
     assert len(got) == 15
-    assert math.isclose(got["doc1", "ipsum"].score, LOREM_IPSUM_DOC1, abs_tol=1e-15)
-    assert math.isclose(got["doc2", "ipsum"].score, LOREM_IPSUM_DOC2, abs_tol=1e-15)
+    assert math.isclose(got["doc1", "river"].score, SHARED_SCORE_DOC1, abs_tol=1e-15)
+    assert math.isclose(got["doc2", "river"].score, SHARED_SCORE_DOC2, abs_tol=1e-15)
     for (doc, term), row in got.items():
         assert row.num_docs == 3
-        if term == "ipsum":
+        if term == "river":
             continue
-        expected = LOREM_SINGLE_SIZE5 if doc == "doc3" else LOREM_SINGLE_SIZE6
+        expected = SINGLE_SCORE_SIZE5 if doc == "doc3" else SINGLE_SCORE_SIZE6
         assert math.isclose(row.score, expected, abs_tol=1e-15), (doc, term)
 
 
 def test_fixed16_of_the_tie_case(spark):
-    df = spark.createDataFrame([(LOREM_IPSUM_DOC2,), (0.0,), (1.0,)], "score double")
+    df = spark.createDataFrame([(SHARED_SCORE_DOC2,), (0.0,), (1.0,)], "score double")
     got = [r.f for r in numbers.with_fixed16(df, "score", "f").collect()]
     assert got == ["0.0083642473164304", "0.0000000000000000", "1.0000000000000000"]
 

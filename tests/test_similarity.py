@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
 
+from termweight.operators import set_similarity
 from termweight.plans import corpus_queries as cq
 from termweight.plans import similarity_queries as simq
 
@@ -78,6 +80,25 @@ def test_near_duplicates_against_all_pairs(spark, tables):
             truth[ka[0], lo, hi] = len(a & b) / len(a | b)
     rows = simq.near_duplicate_documents(spark, tables).collect()
     got = {(r.corpus, r.doc_id_a, r.doc_id_b): r.est_jaccard for r in rows}
-    assert all(truth[key] >= 0.7 and abs(est - truth[key]) <= 0.1 for key, est in got.items())
-    high = [key for key, j in truth.items() if j >= 0.85]
-    assert sum(key in got for key in high) >= 0.95 * len(high)
+    assert len(rows) == len(got)
+    assert got == {key: pytest.approx(j) for key, j in truth.items() if j >= 0.7}
+
+
+@pytest.mark.parametrize("least", [0.5, 0.7, 0.8, 1.0])
+def test_similar_sets_equal_all_pairs(spark, least):
+    """Made-up sets of a few words, with copies and one-word documents."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(14)]
+    sets = {f"d{i:03}": frozenset(rng.sample(words, rng.randint(1, 11))) for i in range(160)}
+    rows = [("c", doc, word) for doc, own in sets.items() for word in own]
+    links, members = set_similarity.similar_sets(spark.createDataFrame(rows, "corpus string, doc_id string, term string"), least)
+    first = {own: min(d for d, o in sets.items() if o == own) for own in sets.values()}
+    assert {(r.doc_id, r.rep) for r in members.collect()} == {(doc, first[own]) for doc, own in sets.items()}
+    expected = {(a, b) for x, a in first.items() for y, b in first.items() if a < b and len(x & y) >= least * len(x | y) - 1e-9}
+    assert sorted((r.a, r.b) for r in links.collect()) == sorted(expected)
+
+
+def test_a_common_word_makes_no_candidates(spark):
+    rows = [("c", f"d{i}", word) for i in range(2000) for word in ("the", f"a{i}", f"b{i}", f"c{i}")]
+    sets = spark.createDataFrame(rows, "corpus string, doc_id string, term string")
+    assert set_similarity.rare_term_candidates(sets, 0.7).count() == 0
