@@ -10,9 +10,12 @@ drain away.
 from __future__ import annotations
 
 import base64
+import heapq
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +35,9 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # How the byte-level tokenizer splits text before it merges bytes; a rank file doesn't hold this.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# This marker is one token wherever it stands in a text; its id follows those of the rank file.
+TEXT_END = "<|endoftext|>"
+
 # The tokenizer never joins text across a space that a visible character follows.
 CHUNK_BREAK = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -46,12 +52,16 @@ class TextIds:
         pairs = (line.split() for line in ranks.splitlines())
         self.tokenizer = Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
                                   mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
+        self.text_end = np.array([self.tokenizer.n_vocab], dtype="<u4").tobytes()
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return self.text_end.join(map(self._plain_ids, text.split(TEXT_END)))
+
+    def _plain_ids(self, text: str) -> bytes:
         chunks = CHUNK_BREAK.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
         known = self.known
         parts = [self._ids(chunks[0])]
@@ -118,43 +128,83 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+class OpenBins:
+    """Underfull bins, found by a length they hold and by their fill; every bin also holds length 0."""
+
+    def __init__(self):
+        self.places: dict[tuple[int, int], set[int]] = defaultdict(set)
+        self.fills: dict[int, int] = defaultdict(int)
+
+    def add(self, number: int, held: list[int]) -> None:
+        fill = sum(held)
+        for length in {0, *held}:
+            self.places[length, fill].add(number)
+            self.fills[length] |= 1 << fill
+
+    def remove(self, number: int, held: list[int]) -> None:
+        fill = sum(held)
+        for length in {0, *held}:
+            self.places[length, fill].remove(number)
+            if not self.places[length, fill]:
+                del self.places[length, fill]
+                self.fills[length] ^= 1 << fill
+
+    def best_exchange(self, offered: int, source_fill: int, capacity: int) -> tuple[int, int, int]:
+        """What taking ``offered`` adds to the squared fills at best, the length given back and the taker's fill.
+
+        The fuller the taker, the more an exchange adds, so each length needs only the
+        fullest bin that has room.
+        """
+        best = (0, 0, 0)
+        for back, fills in self.fills.items():
+            gain = offered - back
+            if gain > 0 and (roomy := fills & ((2 << (capacity - gain)) - 1)):
+                fill = roomy.bit_length() - 1
+                best = max(best, (2 * gain * (fill + gain - source_fill), back, fill))
+        return best
+
+
 def drain_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empty the emptiest bins by moves and exchanges that raise the sum of squared fills."""
-    fill = np.array([lengths[b].sum() for b in bins], dtype=np.int64)
-    least = -(-int(lengths.sum()) // capacity)
-    settled = np.zeros(len(bins), dtype=bool)
-    while (fill > 0).sum() > least:
-        open_bins = np.flatnonzero((fill > 0) & (fill < capacity) & ~settled)
-        if len(open_bins) < 2:
-            break
-        source = int(open_bins[np.argmin(fill[open_bins])])
-        others = np.flatnonzero((fill > 0) & (fill < capacity))
-        others = others[others != source]
-        owner = np.repeat(others, [len(bins[b]) for b in others])
-        held = np.array([i for b in others for i in bins[b]], dtype=np.int64)
-        owner = np.concatenate([others, owner])
-        held = np.concatenate([np.full(len(others), -1), held])
-        back = np.where(held >= 0, lengths[held], 0)
-        offers = [(i,) for i in bins[source]]
-        offers += [(i, j) for n, i in enumerate(bins[source]) for j in bins[source][n + 1:]]
-        best, choice = 0, None
-        for offer in offers:
-            gain = sum(int(lengths[i]) for i in offer) - back
-            new = fill[owner] + gain
-            worth = np.where((gain > 0) & (new <= capacity),
-                             new ** 2 + (fill[source] - gain) ** 2 - fill[owner] ** 2 - fill[source] ** 2, 0)
-            top = int(np.argmax(worth))
-            if worth[top] > best:
-                best, choice = worth[top], (offer, int(owner[top]), int(held[top]), int(gain[top]))
-        if choice is None:
-            settled[source] = True
+    """Empty the emptiest bins by moves and exchanges that raise the sum of squared fills.
+
+    A step looks at lengths and fills, of which there are at most ``capacity``, and not at
+    single bins, so the time grows in proportion to the number of bins.
+    """
+    size = lengths.tolist()
+    bins = [list(b) for b in bins]
+    held = [[size[i] for i in b] for b in bins]
+    spare = len(bins) + -sum(size) // capacity
+    open_bins, queue = OpenBins(), []
+    for number, own in enumerate(held):
+        if sum(own) < capacity:
+            open_bins.add(number, own)
+            queue.append((sum(own), number))
+    heapq.heapify(queue)
+    stuck: set[tuple[int, ...]] = set()
+    while spare > 0 and queue:
+        fill, source = heapq.heappop(queue)
+        shape = tuple(sorted(held[source]))
+        if fill != sum(shape) or not shape or shape in stuck:
+            continue
+        open_bins.remove(source, held[source])
+        offers = {size[i] + size[j]: (i, j) for i, j in combinations(bins[source], 2)} | {size[i]: (i,) for i in bins[source]}
+        (worth, back, taker_fill), offered = max((open_bins.best_exchange(n, fill, capacity), n) for n in offers)
+        if worth <= 0:
+            stuck.add(shape)
+            open_bins.add(source, held[source])
             continue
-        offer, target, returned, gain = choice
-        bins[source] = [i for i in bins[source] if i not in offer] + [returned] * (returned >= 0)
-        bins[target] = [i for i in bins[target] if i != returned] + list(offer)
-        fill[source] -= gain
-        fill[target] += gain
-        settled[target] = False
+        stuck.clear()
+        target = next(iter(open_bins.places[back, taker_fill]))
+        open_bins.remove(target, held[target])
+        returned = [next(i for i in bins[target] if size[i] == back)] if back else []
+        bins[source] = [i for i in bins[source] if i not in offers[offered]] + returned
+        bins[target] = [i for i in bins[target] if i not in returned] + list(offers[offered])
+        spare -= not bins[source]
+        for number in (source, target):
+            held[number] = [size[i] for i in bins[number]]
+            if 0 < sum(held[number]) < capacity:
+                open_bins.add(number, held[number])
+                heapq.heappush(queue, (sum(held[number]), number))
     return [b for b in bins if b]
 
 
