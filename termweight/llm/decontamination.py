@@ -22,6 +22,7 @@ from termweight.session import written
 WINDOW = 8
 LITERALS = 4
 PASSAGE_WORDS = 13
+SHORTEST_ITEM = 3
 ROWS = 2048
 FILTER_BITS = 1 << 24
 
@@ -132,7 +133,7 @@ def _item_windows(reach: int):
                 small = np.where(codes == NAME, values, codes)
                 # A capital that begins a sentence need not be a name.
                 known = np.where(new, small, codes)
-                for size in np.unique(np.minimum(lengths[lengths > 0], WINDOW)).tolist():
+                for size in np.unique(np.minimum(lengths[lengths >= SHORTEST_ITEM], WINDOW)).tolist():
                     starts = np.arange(len(codes) - size + 1)
                     owner = np.searchsorted(firsts, starts, side="right") - 1
                     fits = (starts + size <= firsts[owner + 1]) & (np.minimum(lengths[owner], WINDOW) == size)
@@ -229,7 +230,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, passage_words: int
 
     ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``; other
     columns are ignored.  A passage is a stretch of ``passage_words`` template words
-    (``WINDOW`` at least), or the whole item if it is shorter, however short.  Along it,
+    (``WINDOW`` at least), or the whole item if it is shorter.  An item of one or two words
+    matches nothing, since ordinary texts hold it by chance.  Along a passage,
     each placeholder value of the item must stand for exactly one value of the document
     and the other way round; a passage with fewer than ``LITERALS`` literal words must
     be there word for word.  Null or empty texts and rows without an id match nothing;

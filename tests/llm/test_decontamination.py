@@ -45,6 +45,10 @@ def test_short_items_are_found_whole(spark):
     assert pairs(spark, others, items) == []
 
 
+def test_items_of_one_or_two_words_flag_no_document(spark):
+    assert pairs(spark, ["They said yes to it.", "Yes", "It is true"], ["Yes", "is true", "it is true"]) == [(2, 2)]
+
+
 def test_one_edited_value_does_not_hide_a_long_passage(spark):
     item = ("A baker sells 5 rolls to every guest before noon and keeps the rest of them in a large basket under "
             "the old wooden table until the evening when 5 children come by")
