@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 RAW = "script|style|noscript|template|svg|math|select|textarea|iframe|object|title"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
 # What follows these words in a name is something the element has, lacks or is about.
@@ -33,6 +34,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strike strong sub sup time tt u var wbr".split())
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                        "nav ol p pre section table ul".split())
+TITLED = set("h1 h2 h3 h4 h5 h6 section".split())
 SAME_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 
@@ -43,21 +45,48 @@ BOILERPLATE_NAMES = set(
     "cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination pager popup promo promoted promotion recommended related respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription tags toolbar widget".split())
+# Words that say nothing about what an element holds.
+PLAIN_NAMES = set("area articles bar block box button content form items links list posts section stories wrapper".split())
 CONTENT_NAMES = set("article content entry main post story text".split())
 NAME_WEIGHT = {-1: -8.0, 1: 2.0}
 LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -5.0, 0.6, -1.0
-SMOOTHNESS, DISTANCE_DECAY = 2.0, 0.5
+ARTICLE_LINK_WEIGHT = -2.0
+SMOOTHNESS, DISTANCE_DECAY, BORDER = 2.0, 0.5, 0.1
 FEW_WORDS, RIVAL_WEIGHT = 25, 10
 
 
+class Fault:
+    """What speaks against an element, and how much plain text the element holds."""
+
+    def __init__(self, outer: Fault | None, cost: float):
+        self.outer, self.cost = outer, cost
+        self.held = self.content = self.charged = 0.0
+
+
+class Element:
+    """An open tag: what its text inherits, and its place among block-level elements."""
+
+    def __init__(self, tag: str, outer: Element | None, number: int, lean: float = 0.0, cost: float = 0.0):
+        self.tag = tag
+        self.lean = lean + cost + (outer.lean if outer else 0.0)
+        self.in_link = tag == "a" or bool(outer and outer.in_link)
+        self.in_article = tag in ("article", "main") or bool(outer and outer.in_article)
+        self.fault = Fault(outer.fault if outer else None, cost) if cost else outer.fault if outer else None
+        if outer and tag in INLINE:
+            self.number, self.parent, self.depth = outer.number, outer.parent, outer.depth
+        else:
+            self.number, self.parent, self.depth = number, outer.number if outer else -1, outer.depth + 1 if outer else 0
+
+
 class Block:
-    """One run of text between block-level tags, with its place in the tree."""
+    """One run of text between block-level tags; ``away`` counts the tree steps from the block before."""
 
-    def __init__(self, text: str, linked: int, path: tuple, lean: float, faults: tuple):
-        self.text, self.path, self.faults = text, path, faults
+    def __init__(self, text: str, linked: int, element: Element, away: int):
+        self.text, self.parent, self.fault, self.away = text, element.parent, element.fault, away
         words = len(text.split())
         self.plain_words = words * (1 - linked / len(text))
-        self.score = BIAS + lean + LINK_WEIGHT * linked / len(text) + LENGTH_WEIGHT * math.log1p(words)
+        link_weight = ARTICLE_LINK_WEIGHT if element.in_article and not element.fault else LINK_WEIGHT
+        self.score = BIAS + element.lean + link_weight * linked / len(text) + LENGTH_WEIGHT * math.log1p(words)
 
 
 def _lean(tag: str, attributes: str, inside: float) -> tuple[float, float]:
@@ -67,8 +96,12 @@ def _lean(tag: str, attributes: str, inside: float) -> tuple[float, float]:
         weights = [0.0]
     hidden = 0.0
     if attributes and tag not in ("html", "body"):
-        words = {w for m in NAMES.finditer(attributes)
-                 for w in NAME_WORD.findall(ABOUT_OTHERS.sub(" ", (m[1] or m[2] or m[3] or "").lower()))}
+        words: set[str] = set()
+        for m in NAMES.finditer(attributes):
+            own = set(NAME_WORD.findall(ABOUT_OTHERS.sub(" ", (m[2] or m[3] or m[4] or "").lower())))
+            # Ids of headings and sections are often made from their titles, such as "related-work".
+            if m[1].lower() != "id" or tag not in TITLED or own <= BOILERPLATE_NAMES | PLAIN_NAMES:
+                words |= own
         if words & BOILERPLATE_NAMES:
             weights.append(NAME_WEIGHT[-1])
         elif words & CONTENT_NAMES:
@@ -78,51 +111,67 @@ def _lean(tag: str, attributes: str, inside: float) -> tuple[float, float]:
     return sum(w for w in weights if w > 0) + hidden, sum(w for w in weights if w < 0)
 
 
-def outweigh_faults(blocks: list[Block]) -> None:
+def outweigh_faults(blocks: list[Block], faults: list[Fault]) -> None:
     """Lower the cost of an element's tag and names by the share it holds of the page's plain text.
 
-    Its rivals are the blocks outside it that look like content already.
+    Its rivals are the blocks outside it that look like content already.  ``faults`` lists
+    outer elements before inner ones.
     """
-    held: dict[int, float] = {}
-    rivals: dict[int, float] = {}
+    content = 0.0
     for block in blocks:
-        for element, _ in block.faults:
-            held[element] = held.get(element, 0.0) + block.plain_words
-            rivals[element] = rivals.get(element, 0.0) + block.plain_words * (block.score > 0)
-    content = sum(b.plain_words for b in blocks if b.score > 0)
+        likely = block.plain_words * (block.score > 0)
+        content += likely
+        if block.fault:
+            block.fault.held += block.plain_words
+            block.fault.content += likely
+    for fault in reversed(faults):
+        if fault.outer:
+            fault.outer.held += fault.held
+            fault.outer.content += fault.content
+    for fault in faults:
+        share = fault.held / (fault.held + FEW_WORDS + RIVAL_WEIGHT * (content - fault.content))
+        fault.charged = fault.cost * share + (fault.outer.charged if fault.outer else 0.0)
     for block in blocks:
-        for element, cost in block.faults:
-            outside = content - rivals[element]
-            block.score -= cost * held[element] / (held[element] + FEW_WORDS + RIVAL_WEIGHT * outside)
+        if block.fault:
+            block.score -= block.fault.charged
 
 
 def page_blocks(page: str) -> list[Block]:
     """Cut a page into text blocks; unclosed and misplaced tags are mended as browsers do."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float, bool, float]] = [("", 0, 0.0, False, 0.0)]
+    faults: list[Fault] = []
+    stack = [Element("", None, 0)]
+    open_tags: Counter[str] = Counter()
     parts: list[tuple[str, bool]] = []
-    number = 0
+    number = last_depth = lowest = 0
 
     def flush() -> None:
+        nonlocal last_depth, lowest
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
         if text:
             linked = sum(len(p) for p, link in parts if link)
-            blocks.append(Block(text, min(linked, len(text)), tuple(e[1] for e in stack if e[0] not in INLINE),
-                                stack[-1][2], tuple((e[1], e[4]) for e in stack if e[4])))
+            here = stack[-1]
+            blocks.append(Block(text, min(linked, len(text)), here, last_depth + here.depth - 2 * lowest))
+            last_depth = lowest = here.depth
         parts.clear()
 
     def close(tags: set[str], barrier: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
-                del stack[depth:]
+        nonlocal lowest
+        if not any(open_tags[tag] for tag in tags):
+            return
+        for place in range(len(stack) - 1, 0, -1):
+            if stack[place].tag in tags:
+                open_tags.subtract(e.tag for e in stack[place:])
+                del stack[place:]
+                lowest = min(lowest, stack[-1].depth)
                 return
-            if stack[depth][0] in barrier:
+            if stack[place].tag in barrier:
                 return
 
     last = 0
     for m in MARKUP.finditer(page):
         if m.start() > last:
-            parts.append((page[last:m.start()], stack[-1][3]))
+            parts.append((page[last:m.start()], stack[-1].in_link))
         last = m.end()
         tag = (m[3] or "").lower()
         if not tag:
@@ -141,24 +190,16 @@ def page_blocks(page: str) -> list[Block]:
             close(SAME_KIND[tag], {"ul", "ol", "dl", "table", "select"})
         if tag not in VOID and not m[4].endswith("/"):
             number += 1
-            lean, cost = _lean(tag, m[4], stack[-1][2])
-            stack.append((tag, number, stack[-1][2] + lean + cost, stack[-1][3] or tag == "a", cost))
-    parts.append((page[last:], stack[-1][3]))
+            stack.append(Element(tag, stack[-1], number, *_lean(tag, m[4], stack[-1].lean)))
+            open_tags[tag] += 1
+            if stack[-1].fault is not stack[-2].fault:
+                faults.append(stack[-1].fault)
+    parts.append((page[last:], stack[-1].in_link))
     flush()
-    outweigh_faults(blocks)
+    outweigh_faults(blocks, faults)
     return blocks
 
 
-def tree_distance(a: tuple, b: tuple) -> int:
-    """Levels from two blocks up to their closest common element."""
-    same = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        same += 1
-    return len(a) + len(b) - 2 * same
-
-
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source when the cheapest cut separates source and sink.
 
@@ -223,14 +264,17 @@ def main_text(page: str | None) -> str:
     """The content blocks of a page in page order, joined by one space; empty if there are none."""
     blocks = page_blocks(page or "")
     edges, siblings = [], {}
+
+    def bind(a: int, b: int, weight: float) -> None:
+        # Where a menu, footer or the like begins or ends, a change of label is expected.
+        edges.append((a, b, weight * (BORDER if blocks[a].fault is not blocks[b].fault else 1.0)))
+
     for i, block in enumerate(blocks):
         if i:
-            away = tree_distance(blocks[i - 1].path, block.path)
-            edges.append((i - 1, i, SMOOTHNESS * DISTANCE_DECAY ** max(away - 2, 0)))
-        parent = block.path[:-1]
-        if siblings.get(parent, i - 1) != i - 1:
-            edges.append((siblings[parent], i, SMOOTHNESS))
-        siblings[parent] = i
+            bind(i - 1, i, SMOOTHNESS * DISTANCE_DECAY ** max(block.away - 2, 0))
+        if siblings.get(block.parent, i - 1) != i - 1:
+            bind(siblings[block.parent], i, SMOOTHNESS)
+        siblings[block.parent] = i
     return " ".join(b.text for b, content in zip(blocks, minimum_cut([b.score for b in blocks], edges)) if content)
 
 

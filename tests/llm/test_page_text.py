@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import pytest
 
@@ -41,6 +42,32 @@ def test_long_comments_and_lone_notices_stay_out():
     assert main_text('<div class="cookie">We use cookies to make this site better for all of its readers.</div>') == ""
 
 
+WORDS = "Plain words of a story that goes on for quite a while. " * 5
+
+
+@pytest.mark.parametrize("part,text", [
+    ('<h2 id="related-work">Related work</h2>', "Related work"), ('<h2 id="social-impact">Social impact</h2>', "Social impact"),
+    ('<section id="search-methods"><h2>Methods</h2><p>We look for it.</p></section>', "Methods We look for it."),
+    ('<ul><li><a href="/a">First tool</a></li><li><a href="/b">Second tool</a></li></ul>', "First tool Second tool"),
+    ('<h2 id="comments">Comments</h2>', ""), ('<section id="related-articles"><p><a href="/a">More news</a></p></section>', "")])
+def test_titles_and_link_lists_belong_to_the_article(part, text):
+    assert main_text(f"<article><p>{WORDS}</p>{part}<p>{WORDS}</p></article>") == " ".join(f"{WORDS}{text} {WORDS}".split())
+
+
+def test_a_page_without_an_article_element_has_a_text():
+    story = " ".join(["word"] * 48)
+    page = (f'<body><nav><a href="/">Home</a></nav><h1>A plain title</h1><p>{story}</p><p>Short one at the end.</p>'
+            '<footer>Some body</footer></body>')
+    assert main_text(page) == f"A plain title {story} Short one at the end."
+
+
+@pytest.mark.parametrize("markup", ["<div", "<div>x", "<nav>x ", "</", "<script", '<a "', "<b>x", "<ul><li><a>x</a>"])
+def test_a_megabyte_of_broken_or_nested_markup_takes_seconds(markup):
+    started = time.perf_counter()
+    main_text(markup * (1_000_000 // len(markup)))
+    assert time.perf_counter() - started < 30
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):
@@ -65,3 +92,7 @@ def test_odd_pages_have_a_text(spark):
     assert rows[1].text == rows[2].text == rows[6].text == ""
     assert rows[3].text == pages[2][2] and rows[3].n_chars == len(pages[2][2])
     assert rows[None].text.startswith("A & B First")
+
+
+def test_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
