@@ -18,6 +18,7 @@ from termweight.functions import keys
 from termweight.functions import tokens as tok
 from termweight.operators import ordering, reconcile, stats, weights
 from termweight.operators.cooccurrence import term_partners
+from termweight.operators.spelling import corrections
 from termweight.operators.summaries import best_lines
 from termweight.plans import profiles, scoring
 from termweight.session import written
@@ -298,6 +299,16 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return term_partners(written(_plain_counts(*_inputs(spark, tables_dir)), "partner_counts"), k)
 
 
+def misspelt_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, correction, doc_freq, correction_doc_freq``: cleaned terms that probably misspell a common one.
+
+    All corpora count as one collection, since the same slip may occur in any of them.
+    """
+    terms = tok.terms_of(src.document_lines(*_inputs(spark, tables_dir)), "line", "clean", ["file_id"]).distinct()
+    vocab = terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return corrections(written(vocab, "collection_vocabulary"))
+
+
 def summarize_documents(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """``corpus, doc_id, rank, line_offset, line, similarity``: each document's k most telling lines."""
     listing, lines = _inputs(spark, tables_dir)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from termweight import tables
 from termweight.functions import tokens as tok
-from termweight.operators import overlay, stats
+from termweight.operators import overlay, stats, versions
 from termweight.plans import profiles, score_jobs, scoring
 from termweight.session import workspace, written, written_or_none
+from termweight.sources import corpus as src
 from termweight.streaming import arrivals
 from termweight.streaming import file_state as fs
 
@@ -28,6 +29,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # Events arriving more than this after they happened are late.
 LATENESS_ALLOWANCE_MICROS = MICROS_PER_HOUR
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+DEFAULT_UNTIL = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+FILE_VERSIONS = "file_versions"
 
 
 def _events(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
@@ -198,6 +201,38 @@ def files_as_of(spark: SparkSession, tables_dir: str,
     return fs.present_files(fs.deciding_events(known))
 
 
+def file_version_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of every file in the event feed, when it was valid and how many lines it changed.
+
+    Written to ``output_dir`` as ``file_versions.parquet``; see
+    :func:`termweight.operators.versions.version_history` for the columns.
+    """
+    out = output_dir or workspace(spark, "file_version_history")
+    tables.store(versions.version_history(_events(spark, tables_dir)), out, FILE_VERSIONS)
+    return tables.load(spark, out, FILE_VERSIONS)
+
+
+def reconcile_scan_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``corpus, file_name, status, newer``: files on which the last scan and the event feed disagree."""
+    listing, lines = tables.listing_and_lines(spark, tables_dir)
+    first = (listing.where(src.is_document(listing)).groupBy("corpus", "file_name")
+             .agg(F.min(F.struct("file_id", "entry_kind", "modified_at")).alias("e")).select("corpus", "file_name", "e.*"))
+    scanned = src.whole_texts(first, lines).select("file_id", "text").join(first, "file_id")
+    return versions.scan_differences(scanned.select("corpus", "file_name", "modified_at", "text"),
+                                     fs.deciding_events(_events(spark, tables_dir)))
+
+
+def explain_score_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_AS_OF,
+                          until: dt.datetime = DEFAULT_UNTIL) -> DataFrame:
+    """``corpus, doc_id, term, old_score, new_score, cause``: weights that changed between two moments, and why.
+
+    ``cause`` tells whether the file or term came or went, or whether the document's own
+    text, the rest of its corpus or both changed the weight.
+    """
+    old, new = (written(files_as_of(spark, tables_dir, moment), "files_as_of") for moment in (since, until))
+    return versions.score_changes(fs.score_present(old), fs.score_present(new), old, new)
+
+
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``event_id, corpus, file_name, action, delay_seconds`` of events over an hour late."""
     late = _events(spark, tables_dir, delay_micros() > LATENESS_ALLOWANCE_MICROS)

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from termweight import tables
 from termweight.functions import keys, numbers
-from termweight.operators import ordering, weights
+from termweight.operators import ordering, phrases, stats, weights
 from termweight.plans import profiles, scoring
 from termweight.plans.corpus_queries import classify_listing
 from termweight.session import fresh_workspace, workspace, written
 from termweight.sinks import files
 from termweight.sinks.text_folders import write_text_folders
+from termweight.sources import corpus as src
 from termweight.sources import text_files
 from termweight.sources.corpus import documents
 
@@ -159,6 +160,16 @@ def score_plain_corpora(spark: SparkSession, tables_dir: str,
     return score_profile_corpora(spark, tables_dir, profiles.PLAIN, output_dir)
 
 
+def score_with_phrases(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plain scores where fixed phrases of two tokens are single terms; writes what the plain job writes."""
+    listing, lines = tables.listing_and_lines(spark, tables_dir)
+    pairs = phrases.neighbours(src.document_lines(listing, lines))
+    found = written(phrases.fixed_phrases(pairs), "phrases")
+    counts = written(stats.term_counts(phrases.phrase_tokens(pairs, found)), "phrase_counts")
+    scores = weights.score_counts(counts, scoring.num_docs(listing, profiles.PLAIN.num_docs_basis))
+    return store_scores(scores, listing, profiles.PLAIN, _out(spark, output_dir, "score_with_phrases"))
+
+
 def score_split_corpora(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Split-profile scores per corpus, with score files in the shortest number format."""

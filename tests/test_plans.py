@@ -16,11 +16,11 @@ QUERIES = [
     cq.vocabulary_overlap, cq.top_terms_by_doc_frequency, cq.top_terms_per_document,
     cq.corpus_keywords, cq.ranked_term_search, cq.document_vectors, cq.term_filter_audit,
     cq.compare_tokenizer_profiles, cq.read_corpus, cq.read_corpus_lines,
-    cq.exact_duplicate_documents, cq.term_cooccurrence, cq.summarize_documents, rj.stale_stage_outputs, rj.read_word_count_stage, rj.read_doc_size_stage,
+    cq.exact_duplicate_documents, cq.term_cooccurrence, cq.misspelt_terms, cq.summarize_documents, rj.stale_stage_outputs, rj.read_word_count_stage, rj.read_doc_size_stage,
     rj.validate_doc_size_stage, rj.archive_run_summary, rj.latest_run_per_corpus,
     rj.reconcile_word_count_runs, rj.diff_word_count_runs, rj.corpus_term_drift,
     eq.files_as_of, eq.late_event_report, eq.hourly_event_counts, eq.daily_term_trends,
-    eq.daily_new_terms, est.approx_doc_frequencies, est.approx_vocabulary_size,
+    eq.daily_new_terms, eq.reconcile_scan_with_feed, eq.explain_score_changes, est.approx_doc_frequencies, est.approx_vocabulary_size,
     est.approx_doc_size_quantiles, est.frequent_terms,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
