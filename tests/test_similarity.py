@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from termweight.operators import set_similarity
+from termweight.operators import set_similarity, similarity
 from termweight.plans import corpus_queries as cq
 from termweight.plans import similarity_queries as simq
 
@@ -102,3 +102,19 @@ def test_a_common_word_makes_no_candidates(spark):
     rows = [("c", f"d{i}", word) for i in range(2000) for word in ("the", f"a{i}", f"b{i}", f"c{i}")]
     sets = spark.createDataFrame(rows, "corpus string, doc_id string, term string")
     assert set_similarity.rare_term_candidates(sets, 0.7).count() == 0
+
+
+def test_only_the_most_promising_partners_leave_a_pair_of_blocks(spark):
+    """Made-up documents that all hold one heavy word: no row per pair of documents, and exact cosines."""
+    rng = np.random.default_rng(9)
+    cells = [("c", f"d{i}", word, 1.0) for i in range(600) for word in {"all", *(f"w{w}" for w in rng.integers(0, 400, 6))}]
+    unit = similarity.unit_vectors(spark.createDataFrame(cells, "corpus string, doc_id string, term string, score double"))
+    vectors = {}
+    for r in unit.collect():
+        vectors.setdefault(r.doc_id, {})[r.term] = r.weight
+    found = similarity.block_top_k(unit, ["corpus"], 3, block_size=200, candidates=20)
+    rows = similarity.best_partners(found, ["corpus"], 3).collect()
+    assert len(rows) == 600 * 3
+    assert all(r.cosine == pytest.approx(_cosine(vectors[r.doc_id], vectors[r.other_doc_id])) for r in rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "other_doc_id" not in plan.split("FlatMapGroupsInPandas", 1)[1].split("\n", 1)[1]
