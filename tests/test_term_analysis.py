@@ -82,3 +82,13 @@ def test_stage_outputs_count_the_last_write_of_each_part(spark):
                                   "written_at timestamp, byte_size bigint")
     found = {r.stage: (r.files, r.bytes) for r in manifest.stage_outputs(table).collect()}
     assert found == {"scores": (2, 111), "doc_size": (1, None)}
+
+
+def test_partners_of_long_documents_make_no_row_per_pair_of_terms(spark):
+    counts = spark.createDataFrame([("c", f"d{i}", f"t{t}", 1) for i in range(4) for t in range(i * 300, i * 300 + 900)],
+                                   "corpus string, doc_id string, term string, term_count bigint")
+    found = term_partners(counts, k=2)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas", 1)[1].splitlines()
+             if "Join" in line]
+    assert all("corpus" in line for line in joins) and not any("doc" in line for line in joins)
+    assert found.where("rank > 2").isEmpty() and found.select("term").distinct().count() == 1200
