@@ -68,9 +68,9 @@ def score_counts(counts: DataFrame, num_docs: DataFrame, base: float = 10.0) ->
     num_docs``.  Returns ``corpus, doc_id, term, term_count, doc_size, doc_freq,
     num_docs, score``, one row per cell.
     """
-    freqs = attach_doc_size(counts)
+    # Counts come dealt by corpus and term, so the vocabulary is joined first, where they are.
     vocab = stats.doc_frequencies(counts, num_docs)
-    cells = attach_doc_frequency(freqs, vocab)
+    cells = attach_doc_frequency(counts, vocab).join(stats.doc_sizes(counts), ["corpus", "doc_id"], "inner")
     score = (tf_expr(F.col("term_count"), F.col("doc_size"), base)
              * icf_expr(F.col("doc_freq"), F.col("num_docs"), base))
     return cells.select(*SCORE_COLUMNS[:-1], score.alias("score"))

@@ -2,10 +2,9 @@
 
 ``docs → tokens → counts → (doc sizes, vocabulary) → join → scores``.  Each
 step is a DataFrame transformation; data crosses tasks only at exchanges:
-removing re-delivered lines (on ``file_id, line_offset``), counting terms (on
-``corpus, doc_id, term``), and the two aggregate-and-join-back steps for
-document sizes and document frequencies.  The counts' exchange is reused by
-both branches, so the corpus is tokenized once.
+removing re-delivered lines (on parts of files), counting terms (on ``corpus,
+term``, where document frequencies are found too), and joining document sizes.
+The counts' exchange is reused by all branches, so the corpus is tokenized once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweight.operators import stats, weights
+from termweight.operators import weights
 from termweight.plans.profiles import Profile
 from termweight.sources import corpus as src
 
@@ -30,7 +29,7 @@ def profile_tokens(listing: DataFrame, lines: DataFrame, profile: Profile) -> Da
 
 
 def profile_counts(listing: DataFrame, lines: DataFrame, profile: Profile) -> DataFrame:
-    return stats.term_counts(profile_tokens(listing, lines, profile))
+    return src.document_term_counts(listing, lines, profile.tokenizer)
 
 
 def score_corpora(listing: DataFrame, lines: DataFrame, profile: Profile) -> DataFrame:

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from termweight.functions import tokens as tok
 
+# Lines of a file are kept together in parts of about this many characters.
+PART_LENGTH = 1 << 20
+
 
 def is_document(listing: DataFrame) -> Column:
     name = F.col("file_name")
@@ -41,9 +44,19 @@ def entry_counts(listing: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """The line scan with re-delivered copies of a ``(file_id, line_offset)`` removed."""
-    # Copies are whole-row identical, so a distinct over the three columns keeps
+    return _distinct_by_part(lines).select("file_id", "line_offset", "line")
+
+
+def _distinct_by_part(lines: DataFrame) -> DataFrame:
+    """:func:`distinct_lines` plus ``part``, with each part of a file in one task.
+
+    Neighbouring lines share most of their terms, so terms counted by part before an
+    exchange are far fewer than tokens, while a very large file still spreads over many tasks.
+    """
+    # Copies are whole-row identical, so a distinct over the columns keeps
     # one of each; it runs as a hash aggregate, unlike a keyed dropDuplicates.
-    return lines.select("file_id", "line_offset", "line").distinct()
+    part = F.floor(F.col("line_offset") / PART_LENGTH).alias("part")
+    return lines.select("file_id", part, "line_offset", "line").repartition("file_id", "part").distinct()
 
 
 def document_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -61,14 +74,30 @@ def document_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
 def document_tokens(listing: DataFrame, lines: DataFrame, tokenizer: str) -> DataFrame:
     """``corpus, doc_id, term``: one row per token occurrence under ``tokenizer``."""
     terms = tok.terms_of(document_lines(listing, lines), "line", tokenizer, ["corpus", "doc_id"])
-    if tokenizer != "split":
-        return terms
-    empties = (line_shapes(listing, lines)
-               .where(tok.needs_empty_token(F.col("text_is_empty"),
-                                            F.col("starts_with_whitespace"),
-                                            F.col("has_token")))
-               .select("corpus", "doc_id", F.lit("").alias("term")))
-    return terms.unionByName(empties)
+    return terms.unionByName(_empty_tokens(listing, lines)) if tokenizer == "split" else terms
+
+
+def _empty_tokens(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """``corpus, doc_id, term``: the leading empty tokens of the split tokenizer."""
+    return (line_shapes(listing, lines)
+            .where(tok.needs_empty_token(F.col("text_is_empty"), F.col("starts_with_whitespace"), F.col("has_token")))
+            .select("corpus", "doc_id", F.lit("").alias("term")))
+
+
+def document_term_counts(listing: DataFrame, lines: DataFrame, tokenizer: str) -> DataFrame:
+    """``corpus, doc_id, term, term_count``: occurrences per document and term under ``tokenizer``.
+
+    Terms are counted in each part of a file first, so cells and not tokens cross the
+    network.  They are dealt by ``corpus, term``, which document frequencies need too.
+    """
+    keep = ["file_id", "part", "corpus", "doc_id"]
+    placed = _distinct_by_part(lines).join(documents(listing), "file_id")
+    counts = (tok.terms_of(placed, "line", tokenizer, keep).groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("n"))
+              .select("corpus", "doc_id", "term", "n"))
+    if tokenizer == "split":
+        counts = counts.unionByName(_empty_tokens(listing, lines).withColumn("n", F.lit(1).cast("bigint")))
+    return (counts.repartition("corpus", "term").groupBy("corpus", "doc_id", "term")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("term_count")))
 
 
 def line_shapes(listing: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from termweight.plans import corpus_queries as cq
@@ -39,3 +41,8 @@ def test_scores_tokenize_once(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("Generate") == 1 and "ReusedExchange" in final
+
+
+def test_terms_are_dealt_once_for_counts_and_document_frequencies(spark, data_root):
+    plan = cq.doc_frequencies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^)]*term#", plan)) == 1
