@@ -163,9 +163,9 @@ def score_plain_corpora(spark: SparkSession, tables_dir: str,
 def score_with_phrases(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plain scores where fixed phrases of two tokens are single terms; writes what the plain job writes."""
     listing, lines = tables.listing_and_lines(spark, tables_dir)
-    pairs = phrases.neighbours(src.document_lines(listing, lines))
-    found = written(phrases.fixed_phrases(pairs), "phrases")
-    counts = written(stats.term_counts(phrases.phrase_tokens(pairs, found)), "phrase_counts")
+    tokens = phrases.neighbours(src.document_parts(listing, lines))
+    found = written(phrases.fixed_phrases(tokens), "phrases")
+    counts = written(stats.term_counts(phrases.phrase_tokens(tokens, found)), "phrase_counts")
     scores = weights.score_counts(counts, scoring.num_docs(listing, profiles.PLAIN.num_docs_basis))
     return store_scores(scores, listing, profiles.PLAIN, _out(spark, output_dir, "score_with_phrases"))
 

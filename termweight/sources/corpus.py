@@ -59,6 +59,11 @@ def _distinct_by_part(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", part, "line_offset", "line").repartition("file_id", "part").distinct()
 
 
+def document_parts(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """``corpus, file_id, part, doc_id, line_offset, line``: :func:`document_lines` with each part of a file in one task."""
+    return _distinct_by_part(lines).join(documents(listing), "file_id")
+
+
 def document_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """``corpus, file_id, doc_id, line_offset, line`` of every document, each line once.
 
@@ -91,7 +96,7 @@ def document_term_counts(listing: DataFrame, lines: DataFrame, tokenizer: str) -
     network.  They are dealt by ``corpus, term``, which document frequencies need too.
     """
     keep = ["file_id", "part", "corpus", "doc_id"]
-    placed = _distinct_by_part(lines).join(documents(listing), "file_id")
+    placed = document_parts(listing, lines)
     counts = (tok.terms_of(placed, "line", tokenizer, keep).groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("n"))
               .select("corpus", "doc_id", "term", "n"))
     if tokenizer == "split":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 from termweight.operators import phrases, spelling, versions
@@ -68,6 +69,13 @@ def test_phrases_are_joined_as_a_reader_from_left_to_right_does(spark):
     assert Counter((r.doc_id, r.term) for r in phrases.phrase_tokens(tokens, table).collect()) == expected
 
 
+def test_tokens_are_not_sent_to_find_their_phrases(spark):
+    lines = spark.createDataFrame([("c", 1, "d", 0, "new york")], "corpus string, file_id long, doc_id string, line_offset long, line string")
+    table = spark.createDataFrame([("c", "new", "york")], "corpus string, term string, following string")
+    plan = phrases.phrase_tokens(phrases.neighbours(lines), table)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*term#", plan)
+
+
 def test_only_pairs_beyond_chance_are_phrases(spark):
     texts = ["salt lake"] * 9 + [f"w{i} w{i + 1}" for i in range(150)] + ["big cat"] * 5
     lines = spark.createDataFrame([("c", i, "d", 0, t) for i, t in enumerate(texts)],
