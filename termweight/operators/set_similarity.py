@@ -4,11 +4,13 @@ Two sets with a Jaccard similarity of t or more must share one of their rarest t
 a set of n terms is sorted from rare to common, it is enough to look at its first
 n - ceil(t * n) + 1.  Documents are therefore matched on those terms only, which few
 others have, and every match is confirmed on the whole sets.  No pair is missed.
+
+A set travels as one row of 64-bit hashes, so no row per term is joined to confirm a match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweight.session import written
@@ -16,50 +18,58 @@ from termweight.session import written
 DOC = ["corpus", "doc_id"]
 
 
-def same_sets(sets: DataFrame) -> DataFrame:
+def packed_sets(sets: DataFrame) -> DataFrame:
+    """``corpus, doc_id, terms, lone``: each document's terms as hashes, from rare to common.
+
+    ``lone`` counts the terms no other document of the corpus has; they come first.
+    """
+    frequency = sets.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    cells = sets.join(frequency, ["corpus", "term"]).select(*DOC, F.struct("doc_freq", F.xxhash64("term").alias("term")).alias("cell"))
+    packed = cells.groupBy(*DOC).agg(F.sort_array(F.collect_list("cell")).alias("cells"),
+                                     F.count_if(F.col("cell.doc_freq") == 1).cast("int").alias("lone"))
+    return packed.select(*DOC, F.col("cells.term").alias("terms"), "lone")
+
+
+def same_sets(packed: DataFrame) -> DataFrame:
     """``corpus, doc_id, rep``: each document with the smallest doc id holding the same term set.
 
-    Term sets are told apart by their size and two independent 64-bit hashes, summed up
-    by partial aggregates, so no set is gathered in one place.
+    Equal sets are packed in the same order; they are told apart by their size and two 64-bit hashes.
     """
-    prints = sets.groupBy(*DOC).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(F.lit("a"), "term")).alias("h1"),
-                                    F.bit_xor(F.xxhash64(F.lit("b"), "term")).alias("h2"))
+    prints = packed.select(*DOC, F.size("terms").alias("n"), F.xxhash64(F.lit("a"), "terms").alias("h1"),
+                           F.xxhash64(F.lit("b"), "terms").alias("h2"))
     reps = prints.groupBy("corpus", "n", "h1", "h2").agg(F.min("doc_id").alias("rep"))
     return prints.join(reps, ["corpus", "n", "h1", "h2"]).select(*DOC, "rep")
 
 
 def rare_term_candidates(sets: DataFrame, least: float) -> DataFrame:
-    """``corpus, a, b`` (a < b): the pairs that may have a Jaccard similarity of ``least`` or more."""
+    """``corpus, a, b`` (a < b): the pairs that may have a Jaccard similarity of ``least`` or more.
+
+    ``sets`` has a row for each ``corpus, doc_id, term``, or is what :func:`packed_sets` makes of them.
+    """
     def at_least(value: Column) -> Column:
-        return F.ceil(value - 1e-9)
+        return F.ceil(value - 1e-9).cast("int")
 
-    frequency = sets.groupBy("corpus", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    sizes = sets.groupBy(*DOC).agg(F.count(F.lit(1)).alias("n"))
-    rare_first = Window.partitionBy(*DOC).orderBy("doc_freq", "term")
+    packed = sets if "terms" in sets.columns else packed_sets(sets)
+    n = F.size("terms")
     # A term of one document can't match, but it takes up one of the places.
-    rarest = (sets.join(frequency, ["corpus", "term"]).join(sizes, DOC)
-              .withColumn("place", F.row_number().over(rare_first))
-              .where((F.col("place") <= F.col("n") - at_least(F.col("n") * least) + 1) & (F.col("doc_freq") > 1)))
-    a = rarest.select("corpus", "term", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("place").alias("pa"))
-    b = rarest.select("corpus", "term", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"))
+    places = F.greatest(n - at_least(n * least) + 1 - F.col("lone"), F.lit(0))
+    rarest = packed.select(*DOC, n.alias("n"), "lone", F.posexplode(F.slice("terms", F.col("lone") + 1, places)).alias("at", "term"))
+    place = F.col("lone") + F.col("at") + 1
+    a = rarest.select("corpus", "term", F.col("doc_id").alias("a"), F.col("n").alias("na"), place.alias("pa"))
+    b = rarest.select("corpus", "term", F.col("doc_id").alias("b"), F.col("n").alias("nb"), place.alias("pb"))
     # What two documents can share from the first common term on, and what they have to.
     possible = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) + 1
     needed = at_least((F.col("na") + F.col("nb")) * (least / (1 + least)))
     return a.join(b, ["corpus", "term"]).where((F.col("a") < F.col("b")) & (possible >= needed)).select("corpus", "a", "b").distinct()
 
 
-def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``corpus, a, b, jaccard`` of candidate pairs, from their term sets."""
-    sizes = sets.groupBy(*DOC).agg(F.count(F.lit(1)).alias("n"))
-    a_terms = sets.select("corpus", F.col("doc_id").alias("a"), "term")
-    b_terms = sets.select("corpus", F.col("doc_id").alias("b"), "term")
-    shared = (pairs.join(a_terms, ["corpus", "a"]).join(b_terms, ["corpus", "b", "term"])
-              .groupBy("corpus", "a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    na = sizes.select("corpus", F.col("doc_id").alias("a"), F.col("n").alias("na"))
-    nb = sizes.select("corpus", F.col("doc_id").alias("b"), F.col("n").alias("nb"))
-    union = F.col("na") + F.col("nb") - F.col("shared")
-    return (shared.join(na, ["corpus", "a"]).join(nb, ["corpus", "b"])
-            .select("corpus", "a", "b", (F.col("shared") / union).alias("jaccard")))
+def exact_jaccard(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    """``corpus, a, b, jaccard`` of candidate pairs, from their whole sets."""
+    a = packed.select("corpus", F.col("doc_id").alias("a"), F.col("terms").alias("a_terms"))
+    b = packed.select("corpus", F.col("doc_id").alias("b"), F.col("terms").alias("b_terms"))
+    shared = F.size(F.array_intersect("a_terms", "b_terms"))
+    return (pairs.join(a, ["corpus", "a"]).join(b, ["corpus", "b"])
+            .select("corpus", "a", "b", (shared / (F.size("a_terms") + F.size("b_terms") - shared)).alias("jaccard")))
 
 
 def similar_sets(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
@@ -68,9 +78,10 @@ def similar_sets(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     ``sets`` has each ``corpus, doc_id, term`` once.  Returns ``corpus, a, b, jaccard`` between
     representatives and ``corpus, doc_id, rep``, so a large group of copies is searched once.
     """
-    sets = written(sets, "term_sets")
-    members = written(same_sets(sets), "same_sets")
+    packed = written(packed_sets(sets), "packed_sets")
+    members = written(same_sets(packed), "same_sets")
     leaders = members.where(F.col("doc_id") == F.col("rep")).select(*DOC)
-    distinct = written(sets.join(leaders, DOC, "left_semi"), "distinct_term_sets")
-    links = exact_jaccard(rare_term_candidates(distinct, least), distinct).where(F.col("jaccard") >= least)
+    distinct = packed.join(leaders, DOC, "left_semi")
+    candidates = written(rare_term_candidates(distinct, least), "candidates")
+    links = exact_jaccard(candidates, distinct).where(F.col("jaccard") >= least)
     return links, members
