@@ -104,6 +104,23 @@ def test_a_common_word_makes_no_candidates(spark):
     assert set_similarity.rare_term_candidates(sets, 0.7).count() == 0
 
 
+def test_packed_sets_list_rare_terms_first(spark):
+    rows = [("c", doc, word) for doc, words in {"a": "the own", "b": "the pair", "c": "the pair"}.items() for word in words.split()]
+    packed = set_similarity.packed_sets(spark.createDataFrame(rows, "corpus string, doc_id string, term string"))
+    own, pair, the = spark.sql("select xxhash64('own'), xxhash64('pair'), xxhash64('the')").first()
+    assert {r.doc_id: (r.terms, r.lone) for r in packed.collect()} == {"a": ([own, the], 1), "b": ([pair, the], 0), "c": ([pair, the], 0)}
+
+
+def test_matches_are_confirmed_without_a_row_per_term(spark, data_root):
+    plan = simq.near_duplicate_documents(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan and "term#" not in plan
+
+
+def test_attribution_reads_stored_vectors(spark, data_root):
+    plan = simq.corpus_attribution(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_only_the_most_promising_partners_leave_a_pair_of_blocks(spark):
     """Made-up documents that all hold one heavy word: no row per pair of documents, and exact cosines."""
     rng = np.random.default_rng(9)
