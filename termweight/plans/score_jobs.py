@@ -65,6 +65,14 @@ def reject_unsafe_ids(cells: DataFrame, path: str, ids: DataFrame | None = None)
     return cells.where(keys.is_safe_id(F.col("doc_id")))
 
 
+def storable_cells(cells: DataFrame) -> DataFrame:
+    """The cells, with their document frequencies, whose document id a stored key can carry."""
+    # With both counts in the condition it stays above the join of the frequencies.  Moved below,
+    # it would apply to term counts but not to document frequencies, and the corpus would be
+    # tokenized for each of them.
+    return cells.where(keys.is_safe_id(F.concat("doc_id", *[F.col(c).cast("string") for c in ("term_count", "doc_freq")])))
+
+
 def word_count_lines(cells: DataFrame) -> DataFrame:
     """``corpus, line, key``: ``term@doc<TAB>term_count``, keyed by ``term@doc``."""
     key = keys.term_doc_key(F.col("term"), F.col("doc_id"))
@@ -200,12 +208,13 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
 
 
 def _numbered_stage(lines: DataFrame, out: str, listing: DataFrame) -> DataFrame:
-    """Numbers ``corpus, line, key`` rows by key bytes, writes the text, returns the rows.
+    """Numbers ``corpus, line`` rows by the bytes of the key before the line's tab, writes the text, returns the rows.
 
     The numbered rows read the sorted table :func:`ordering.number_rows` wrote
     (plus a small per-task count), so returning them recomputes nothing heavy.
     """
-    numbered = ordering.number_rows(lines, keys.byte_order(F.col("key")), f"{out}/numbered")
+    key = F.substring_index("line", "\t", 1)
+    numbered = ordering.number_rows(lines.select("corpus", "line"), keys.byte_order(key), f"{out}/numbered")
     result = numbered.select("corpus", "line_no", "line")
     files.write_lines(result.select("corpus", "line", "line_no"), f"{out}/lines", F.col("line_no"),
                       covering=listing.select("corpus"))
@@ -252,8 +261,7 @@ def write_scores_file(spark: SparkSession, tables_dir: str,
     """``corpus, line_no, line``: each corpus's sorted plain score file, 16 fixed decimals."""
     out = _out(spark, output_dir, "write_scores_file")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
-    cells = scoring.score_corpora(listing, lines, profiles.PLAIN)
-    safe = cells.where(keys.is_safe_id(F.col("doc_id")))
+    safe = storable_cells(scoring.score_corpora(listing, lines, profiles.PLAIN))
     return _this_run(_numbered_stage(score_lines(safe, "fixed16"), out, listing), listing)
 
 
