@@ -244,13 +244,19 @@ def write_doc_size_stage(spark: SparkSession, tables_dir: str,
     return _this_run(table, listing).select("corpus", "doc_id", "line")
 
 
+def doc_freq_cells(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """``corpus, doc_id, term, term_count, doc_freq, num_docs`` of the plain profile."""
+    counts = scoring.profile_counts(listing, lines, profiles.PLAIN)
+    vocab = stats.doc_frequencies(counts, scoring.num_docs(listing, profiles.PLAIN.num_docs_basis))
+    return weights.attach_doc_frequency(counts, vocab)
+
+
 def write_icf_stage(spark: SparkSession, tables_dir: str,
                     output_dir: str | None = None) -> DataFrame:
     """``corpus, line``: each corpus's ``term@doc<TAB>num_docs/doc_freq`` stage."""
     out = _out(spark, output_dir, "write_icf_stage")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
-    cells = scoring.score_corpora(listing, lines, profiles.PLAIN)
-    safe = cells.where(keys.is_safe_id(F.col("doc_id")))
+    safe = storable_cells(doc_freq_cells(listing, lines))
     table = files.materialize(icf_lines(safe), f"{out}/lines_table", covering=listing.select("corpus"))
     files.write_lines(_this_run(table, listing), f"{out}/lines", covering=listing.select("corpus"))
     return _this_run(table, listing)

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from termweight import tables
 from termweight.plans import corpus_queries as cq
 from termweight.plans import estimate_queries as est
 from termweight.plans import event_queries as eq
 from termweight.plans import run_jobs as rj
+from termweight.plans import score_jobs
 
 QUERIES = [
     cq.term_counts, cq.doc_sizes, cq.doc_frequencies, cq.merge_doc_frequencies, cq.build_postings,
@@ -43,6 +45,18 @@ def test_scores_tokenize_once(spark, data_root):
     assert final.count("Generate") == 1 and "ReusedExchange" in final
 
 
+@pytest.mark.parametrize("stage", ["icf", "score"])
+def test_leaving_out_unsafe_ids_tokenizes_once(spark, data_root, stage):
+    tables_dir = f"{data_root}/sf0.001"
+    if stage == "icf":
+        df = score_jobs.icf_lines(score_jobs.storable_cells(score_jobs.doc_freq_cells(*tables.listing_and_lines(spark, tables_dir))))
+    else:
+        df = score_jobs.score_lines(score_jobs.storable_cells(cq.plain_scores(spark, tables_dir)), "fixed16")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Generate") == 1 and "ReusedExchange" in final
+
+
 def test_terms_are_dealt_once_for_counts_and_document_frequencies(spark, data_root):
     plan = cq.doc_frequencies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\([^)]*term#", plan)) == 1
