@@ -7,11 +7,13 @@ import re
 import pytest
 
 from termweight import tables
+from termweight.operators.similarity import unit_vectors
 from termweight.plans import corpus_queries as cq
 from termweight.plans import estimate_queries as est
 from termweight.plans import event_queries as eq
 from termweight.plans import run_jobs as rj
 from termweight.plans import score_jobs
+from termweight.plans import similarity_queries as simq
 
 QUERIES = [
     cq.term_counts, cq.doc_sizes, cq.doc_frequencies, cq.merge_doc_frequencies, cq.build_postings,
@@ -60,3 +62,22 @@ def test_leaving_out_unsafe_ids_tokenizes_once(spark, data_root, stage):
 def test_terms_are_dealt_once_for_counts_and_document_frequencies(spark, data_root):
     plan = cq.doc_frequencies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\([^)]*term#", plan)) == 1
+
+
+def test_norms_need_no_second_copy_of_the_scores(spark, data_root):
+    scores = cq.plain_scores(spark, f"{data_root}/sf0.001")
+    joins = [df._jdf.queryExecution().executedPlan().toString().count("Join ") for df in (scores, unit_vectors(scores))]
+    assert joins[0] == joins[1]
+
+
+def test_hashed_vectors_do_not_pass_through_python(spark, data_root, monkeypatch):
+    plans = []
+
+    def written(df, *_):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simq, "written", written)
+    cells = cq.term_counts(spark, f"{data_root}/sf0.001")
+    simq._hashed_vectors(cells, "term_count", ["corpus", "doc_id"], "vectors")
+    assert plans and "EvalPython" not in plans[0]
