@@ -14,31 +14,32 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweight.session import written
+
 
 def count_min_shape(eps: float, delta: float) -> tuple[int, int]:
     """``(width, depth)`` of a count-min sketch with error ``eps`` and failure rate ``delta``."""
     return math.ceil(math.e / eps), math.ceil(math.log(1.0 / delta))
 
 
-def _buckets(df: DataFrame, key: str, width: int, depth: int) -> DataFrame:
-    row = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    with_row = df.select("*", row)
-    return with_row.withColumn("bucket", F.pmod(F.xxhash64(F.col("row"), F.col(key)), F.lit(width)))
-
-
 def count_min_estimates(items: DataFrame, key: str, eps: float = 0.001,
                         delta: float = 0.001) -> DataFrame:
     """``corpus, <key>, estimate``: count-min estimates of how often each key occurs per corpus.
 
     ``items`` has one row per insertion (``corpus, <key>``).  Estimates are never
-    below the true count.
+    below the true count.  Insertions of the same key go into the sketch as one, and each
+    corpus's counters travel as one array, where its keys look up their own.
     """
     width, depth = count_min_shape(eps, delta)
-    sketch = (_buckets(items.select("corpus", key), key, width, depth)
-              .groupBy("corpus", "row", "bucket").agg(F.count(F.lit(1)).alias("counter")))
-    keys = _buckets(items.select("corpus", key).distinct(), key, width, depth)
-    return (keys.join(sketch, ["corpus", "row", "bucket"], "inner")
-            .groupBy("corpus", key).agg(F.min("counter").alias("estimate")))
+    keys = written(items.groupBy("corpus", key).agg(F.count(F.lit(1)).alias("times")), "sketch_keys")
+    places = [F.pmod(F.xxhash64(F.lit(row), F.col(key)), F.lit(width)).cast("int") + row * width for row in range(depth)]
+    added = keys.select("corpus", F.explode(F.array(*places)).alias("place"), "times")
+    empty = keys.select("corpus").distinct().select(
+        "corpus", F.explode(F.sequence(F.lit(0), F.lit(width * depth - 1))).alias("place"), F.lit(0).cast("bigint").alias("times"))
+    counters = added.union(empty).groupBy("corpus", "place").agg(F.sum("times").alias("counter"))
+    sketch = counters.groupBy("corpus").agg(F.sort_array(F.collect_list(F.struct("place", "counter"))).alias("cells"))
+    found = keys.join(sketch.select("corpus", F.col("cells.counter").alias("counters")), "corpus")
+    return found.select("corpus", key, F.least(*[F.get("counters", place) for place in places]).alias("estimate"))
 
 
 def approx_distinct(values: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:

@@ -81,3 +81,8 @@ def test_hashed_vectors_do_not_pass_through_python(spark, data_root, monkeypatch
     cells = cq.term_counts(spark, f"{data_root}/sf0.001")
     simq._hashed_vectors(cells, "term_count", ["corpus", "doc_id"], "vectors")
     assert plans and "EvalPython" not in plans[0]
+
+
+def test_estimates_look_terms_up_without_dealing_them_out_by_term(spark, data_root):
+    plan = est.approx_doc_frequencies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"hashpartitioning\([^)]*term#", plan)
