@@ -18,6 +18,7 @@ from termweight.functions import keys
 from termweight.functions import tokens as tok
 from termweight.operators import ordering, reconcile, stats, weights
 from termweight.operators.cooccurrence import term_partners
+from termweight.operators.overlap import shared_terms
 from termweight.operators.spelling import corrections
 from termweight.operators.summaries import best_lines
 from termweight.plans import profiles, scoring
@@ -191,22 +192,13 @@ def corpus_exclusive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``corpus_a, corpus_b, shared, union_terms, jaccard`` for corpora sharing terms.
 
-    Terms are first grouped by the exact set of corpora holding them, so pairs
-    are expanded once per distinct set with its term count, never per term.
+    No counts are needed, so a term leaves each part of a file once, without its document.
     """
-    listing, lines = _inputs(spark, tables_dir)
-    vocab = _plain_vocab(listing, lines).select("corpus", "term")
-    sizes = vocab.groupBy("corpus").agg(F.count(F.lit(1)).alias("terms"))
-    holders = (vocab.groupBy("term").agg(F.sort_array(F.collect_list("corpus")).alias("holders"))
-               .where(F.size("holders") >= 2)
-               .groupBy("holders").agg(F.count(F.lit(1)).alias("n_terms")))
-    pairs = holders.select(
-        F.explode(F.flatten(F.transform(
-            "holders", lambda a: F.transform(F.filter("holders", lambda b: b > a),
-                                             lambda b: F.struct(a.alias("a"), b.alias("b")))))
-        ).alias("pair"), "n_terms")
-    shared = (pairs.groupBy(F.col("pair.a").alias("corpus_a"), F.col("pair.b").alias("corpus_b"))
-              .agg(F.sum("n_terms").alias("shared")))
+    parts = src.document_parts(*_inputs(spark, tables_dir)).where(F.col("corpus").isNotNull())
+    terms = tok.terms_of(parts, "line", "whitespace", ["corpus", "file_id", "part"]).distinct()
+    vocab = written(terms.select("corpus", "term").distinct(), "corpus_vocabularies")
+    sizes = written(vocab.groupBy("corpus").agg(F.count(F.lit(1)).alias("terms")), "vocabulary_sizes")
+    shared = shared_terms(vocab, sizes)
     sa = sizes.select(F.col("corpus").alias("corpus_a"), F.col("terms").alias("terms_a"))
     sb = sizes.select(F.col("corpus").alias("corpus_b"), F.col("terms").alias("terms_b"))
     union = F.col("terms_a") + F.col("terms_b") - F.col("shared")
