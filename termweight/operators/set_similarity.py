@@ -10,12 +10,16 @@ A set travels as one row of 64-bit hashes, so no row per term is joined to confi
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweight.session import written
 
 DOC = ["corpus", "doc_id"]
+# The sets of a corpus are compared in blocks that hold about this many terms together.
+BLOCK_TERMS = 1 << 22
 
 
 def packed_sets(sets: DataFrame) -> DataFrame:
@@ -63,13 +67,43 @@ def rare_term_candidates(sets: DataFrame, least: float) -> DataFrame:
     return a.join(b, ["corpus", "term"]).where((F.col("a") < F.col("b")) & (possible >= needed)).select("corpus", "a", "b").distinct()
 
 
-def exact_jaccard(pairs: DataFrame, packed: DataFrame) -> DataFrame:
-    """``corpus, a, b, jaccard`` of candidate pairs, from their whole sets."""
-    a = packed.select("corpus", F.col("doc_id").alias("a"), F.col("terms").alias("a_terms"))
-    b = packed.select("corpus", F.col("doc_id").alias("b"), F.col("terms").alias("b_terms"))
-    shared = F.size(F.array_intersect("a_terms", "b_terms"))
-    return (pairs.join(a, ["corpus", "a"]).join(b, ["corpus", "b"])
-            .select("corpus", "a", "b", (shared / (F.size("a_terms") + F.size("b_terms") - shared)).alias("jaccard")))
+def _compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+    """The similarity of each pair; ``sets`` has the documents of all pairs."""
+    if pairs.empty:
+        return pd.DataFrame({"corpus": [], "a": [], "b": [], "jaccard": []})
+    distinct, numbers = np.unique(np.concatenate(sets["terms"].to_list()), return_inverse=True)
+    terms = dict(zip(sets["doc_id"], np.split(numbers, np.cumsum(sets["terms"].str.len())[:-1])))
+    size = dict(zip(sets["doc_id"], sets["n"]))
+    held = np.zeros(distinct.size, dtype=bool)
+    found = []
+    for a, partners in pairs.groupby("a")["b"]:
+        held[terms[a]] = True
+        for b in partners:
+            shared = np.count_nonzero(held[terms[b]])
+            found.append((a, b, shared / (size[a] + size[b] - shared)))
+        held[terms[a]] = False
+    result = pd.DataFrame(found, columns=["a", "b", "jaccard"])
+    result.insert(0, "corpus", pairs["corpus"].iloc[0])
+    return result
+
+
+def exact_jaccard(pairs: DataFrame, packed: DataFrame, block_terms: int = BLOCK_TERMS) -> DataFrame:
+    """``corpus, a, b, jaccard`` of candidate pairs, from their whole sets.
+
+    The documents of a corpus are dealt to blocks.  A set travels once to each pair of blocks
+    where it has candidates, however many they are, and not with every candidate.
+    """
+    blocks = packed.groupBy("corpus").agg(F.ceil(F.sum(F.size("terms")) / block_terms).alias("blocks"))
+    at = [F.pmod(F.xxhash64(end), F.col("blocks")) for end in ("a", "b")]
+    placed = (pairs.join(F.broadcast(blocks), "corpus")
+              .select("corpus", "a", "b", F.least(*at).alias("lo"), F.greatest(*at).alias("hi")))
+    place = ["corpus", "lo", "hi"]
+    wanted = placed.select(*place, F.explode(F.array("a", "b"))).distinct().toDF("corpus", "first", "second", "doc_id")
+    # A term of one document is shared with none, so only the number of those matters.
+    shareable = F.slice("terms", F.col("lone") + 1, F.size("terms"))
+    sets = packed.select(*DOC, F.size("terms").alias("n"), shareable.alias("terms")).join(wanted, DOC)
+    return (placed.groupBy(*place).cogroup(sets.groupBy("corpus", "first", "second"))
+            .applyInPandas(_compare, "corpus string, a string, b string, jaccard double"))
 
 
 def similar_sets(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:

@@ -135,3 +135,17 @@ def test_only_the_most_promising_partners_leave_a_pair_of_blocks(spark):
     assert all(r.cosine == pytest.approx(_cosine(vectors[r.doc_id], vectors[r.other_doc_id])) for r in rows)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "other_doc_id" not in plan.split("FlatMapGroupsInPandas", 1)[1].split("\n", 1)[1]
+
+
+def test_candidates_are_compared_in_blocks_of_any_size(spark):
+    sets = {f"d{i:02}": {f"t{(i * 7 + j) % 40}" for j in range(12 + i % 5)} for i in range(20)}
+    packed = set_similarity.packed_sets(spark.createDataFrame(
+        [("c", doc, term) for doc, terms in sets.items() for term in terms], "corpus string, doc_id string, term string"))
+    pairs = [("c", a, b) for a in sets for b in sets if a < b]
+    expected = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for _, a, b in pairs}
+    candidates = spark.createDataFrame(pairs, "corpus string, a string, b string")
+    for block_terms in (1 << 22, 60):
+        compared = set_similarity.exact_jaccard(candidates, packed, block_terms)
+        # Whole sets are joined to the documents of a pair of blocks, not to every candidate.
+        assert "array_intersect" not in compared._jdf.queryExecution().toString()
+        assert {(r.a, r.b): r.jaccard for r in compared.collect()} == expected
