@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from termweight import tables
 from termweight.operators.similarity import unit_vectors
 from termweight.plans import corpus_queries as cq
 from termweight.plans import estimate_queries as est
 from termweight.plans import event_queries as eq
+from termweight.plans import profiles, score_jobs, scoring
 from termweight.plans import run_jobs as rj
-from termweight.plans import score_jobs
 from termweight.plans import similarity_queries as simq
+from termweight.sinks import files
+from termweight.sources import corpus
 
 QUERIES = [
     cq.term_counts, cq.doc_sizes, cq.doc_frequencies, cq.merge_doc_frequencies, cq.build_postings,
@@ -86,3 +90,21 @@ def test_hashed_vectors_do_not_pass_through_python(spark, data_root, monkeypatch
 def test_estimates_look_terms_up_without_dealing_them_out_by_term(spark, data_root):
     plan = est.approx_doc_frequencies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.findall(r"hashpartitioning\([^)]*term#", plan)
+
+
+def test_topics_are_fitted_on_as_many_partitions_as_run_at_once(spark, data_root, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    class Topics:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, vectors):
+            raise Fitted(vectors.rdd.getNumPartitions())
+
+    monkeypatch.setattr(simq, "LDA", Topics)
+    monkeypatch.setattr(simq, "written", lambda df, *_: df.repartition(100))
+    with pytest.raises(Fitted) as fitted:
+        simq.topic_model(spark, f"{data_root}/sf0.001")
+    assert fitted.value.args[0] <= spark.sparkContext.defaultParallelism
