@@ -34,10 +34,10 @@ LEADING_WHITESPACE = "\\A[ \\t\\n\\x0B\\f\\r]"
 TRIM_EDGES = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 # The eleven punctuation characters the clean tokenizer deletes: . , ' { } = ( ! ? ) "
 STRIP_CHARACTERS = "[.,'{}=(!?)\"]"
-# Normalised tokens the clean tokenizer drops: bracketed, digit-led ending in a
+# Normalised tokens the clean tokenizer drops: empty, bracketed, digit-led ending in a
 # word character, or symbol-led followed only by ASCII letters, digits or colons.
 # Non-ASCII letters count as symbols here, so 'élan' drops and 'été' stays.
-NOISE = "(?s)\\A(?:\\[.*\\]|[0-9](?:.*[\\p{L}\\p{Nd}_])?|[^a-zA-Z0-9]+[a-zA-Z0-9:]*)\\z"
+NOISE = "(?s)\\A(?:|\\[.*\\]|[0-9](?:.*[\\p{L}\\p{Nd}_])?|[^a-zA-Z0-9]+[a-zA-Z0-9:]*)\\z"
 
 TOKENIZERS = ("whitespace", "split", "clean")
 
@@ -60,7 +60,7 @@ def normalize(token: Column) -> Column:
 
 def is_kept(normalized: Column) -> Column:
     """True when the clean tokenizer keeps this normalised token."""
-    return (normalized != F.lit("")) & ~normalized.rlike(NOISE)
+    return ~normalized.rlike(NOISE)
 
 
 def separators_of(tokenizer: str) -> str:
@@ -80,14 +80,28 @@ def terms_of(df: DataFrame, text: str, tokenizer: str, keep: list[str],
     extra empty token of ``split`` is not included; it depends on the whole
     document, see :func:`needs_empty_token`.
     """
+    return cleaned_terms(split_tokens(df, text, tokenizer, keep, term), tokenizer, keep, term)
+
+
+def split_tokens(df: DataFrame, text: str, tokenizer: str, keep: list[str], term: str = "term") -> DataFrame:
+    """One row per token of column ``text`` as it stands there, before :func:`cleaned_terms`."""
     raw = df.select(*keep, F.explode(raw_tokens(F.col(text), separators_of(tokenizer))).alias(term))
-    raw = raw.where(F.col(term) != F.lit(""))
+    return raw.where(F.col(term) != F.lit(""))
+
+
+def cleaned_terms(raw: DataFrame, tokenizer: str, keep: list[str], term: str = "term",
+                  count: str | None = None) -> DataFrame:
+    """The rows of ``raw`` with the token in column ``term`` trimmed or normalised; dropped tokens are left out.
+
+    ``count`` names the column of ``raw`` with each token's number, if tokens are counted already.
+    """
     if tokenizer == "whitespace":
         return raw
     if tokenizer == "split":
         return raw.select(*keep, trim_edges(F.col(term)).alias(term))
     normalized = raw.select(*keep, normalize(F.col(term)).alias(term))
-    return normalized.where(is_kept(F.col(term)))
+    # With the count in the condition it stays above the counting and looks at distinct tokens only.
+    return normalized.where(F.when(F.col(count) > 0, is_kept(F.col(term))) if count else is_kept(F.col(term)))
 
 
 def needs_empty_token(text_is_empty: Column, starts_with_whitespace: Column,

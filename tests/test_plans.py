@@ -92,6 +92,13 @@ def test_estimates_look_terms_up_without_dealing_them_out_by_term(spark, data_ro
     assert not re.findall(r"hashpartitioning\([^)]*term#", plan)
 
 
+def test_tokens_are_counted_before_they_are_cleaned(spark, data_root):
+    counts = scoring.profile_counts(*tables.listing_and_lines(spark, f"{data_root}/sf0.001"), profiles.CLEAN)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    cleaning = plan.rindex("lower(")
+    assert "Aggregate" in plan[cleaning:plan.index("Generate", cleaning)]
+
+
 def test_topics_are_fitted_on_as_many_partitions_as_run_at_once(spark, data_root, monkeypatch):
     class Fitted(Exception):
         pass
