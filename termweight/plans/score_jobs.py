@@ -15,9 +15,9 @@ tab, newline or carriage return are refused by the writers and listed in a
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweight import tables
@@ -102,9 +102,18 @@ def score_lines(cells: DataFrame, number_format: str) -> DataFrame:
     return printed.select("corpus", F.concat("key", F.lit("\t"), "_printed").alias("line"), "key")
 
 
-def write_doc_grouped_lines(lines: DataFrame, path: str) -> None:
+def write_sorted_scores(cells: DataFrame, path: str, number_format: str, covering: DataFrame) -> None:
+    """Writes the :func:`score_lines` of the cells, sorted by their keys, replacing those of ``covering``."""
+    files.write_sorted_lines(cells.select("corpus", "doc_id", "term", "score"), path, keys.doc_term_key(F.col("doc_id"), F.col("term")),
+                             lambda rows: score_lines(rows, number_format), covering=covering)
+
+
+def write_doc_grouped_lines(lines: DataFrame, path: str,
+                            printed: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Writes ``corpus, doc_id, term, line`` rows with each document's lines contiguous.
 
+    ``printed`` makes the lines of other rows, once these are in order.
+
     Rows are range-partitioned on (document, term) and sorted by document in
     each task, so a large document may span adjacent part files but its lines
     stay together in their concatenation.
@@ -112,10 +121,10 @@ def write_doc_grouped_lines(lines: DataFrame, path: str) -> None:
     spark = lines.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     doc_key = keys.byte_order(F.col("doc_id"))
-    ordered = (lines.withColumn("_doc", doc_key).withColumn("_term", keys.byte_order(F.col("term")))
-               .repartitionByRange(n, "corpus", "_doc", "_term")
-               .sortWithinPartitions("corpus", "_doc").select("corpus", "line"))
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ordered = (lines.repartitionByRange(n, "corpus", doc_key, keys.byte_order(F.col("term")))
+               .withColumn("_doc", doc_key).sortWithinPartitions("corpus", "_doc"))
+    ordered = printed(ordered) if printed else ordered
+    (ordered.select("corpus", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("corpus").text(path))
 
 
@@ -129,7 +138,7 @@ def store_scores(scores: DataFrame, listing: DataFrame, profile: profiles.Profil
     covering = listing.select("corpus") if covering is None else covering
     table = files.materialize(scores, f"{out}/scores_table", covering=covering)
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
-    files.write_sorted_lines(score_lines(safe, profile.number_format), f"{out}/scores", "key", covering=covering)
+    write_sorted_scores(safe, f"{out}/scores", profile.number_format, covering)
     return _this_run(table, listing)
 
 
@@ -198,23 +207,24 @@ def score_clean_corpora(spark: SparkSession, tables_dir: str,
     scores = scoring.score_corpora(listing, lines, profiles.CLEAN)
     table = files.materialize(scores, f"{out}/scores_table", covering=listing.select("corpus"))
     safe = reject_unsafe_ids(_this_run(table, listing), f"{out}/rejected_ids", _doc_ids(listing))
-    files.write_sorted_lines(word_count_lines(safe), f"{out}/word_count", "key",
+    files.write_sorted_lines(safe.select("corpus", "doc_id", "term", "term_count"), f"{out}/word_count",
+                             keys.term_doc_key(F.col("term"), F.col("doc_id")), word_count_lines,
                              covering=listing.select("corpus"))
     files.clear_missing(safe, listing, f"{out}/doc_size")
-    write_doc_grouped_lines(doc_size_lines(safe), f"{out}/doc_size")
-    files.write_sorted_lines(score_lines(safe, profiles.CLEAN.number_format), f"{out}/scores", "key",
-                             covering=listing.select("corpus"))
+    write_doc_grouped_lines(safe.select("corpus", "doc_id", "term", "term_count", "doc_size"), f"{out}/doc_size", doc_size_lines)
+    write_sorted_scores(safe, f"{out}/scores", profiles.CLEAN.number_format, listing.select("corpus"))
     return _this_run(table, listing)
 
 
-def _numbered_stage(lines: DataFrame, out: str, listing: DataFrame) -> DataFrame:
-    """Numbers ``corpus, line`` rows by the bytes of the key before the line's tab, writes the text, returns the rows.
+def _numbered_stage(cells: DataFrame, key: Column, printed: Callable[[DataFrame], DataFrame], out: str,
+                    listing: DataFrame) -> DataFrame:
+    """Numbers the lines that ``printed`` makes of the cells by the bytes of ``key``, writes the text, returns the rows.
 
     The numbered rows read the sorted table :func:`ordering.number_rows` wrote
     (plus a small per-task count), so returning them recomputes nothing heavy.
     """
-    key = F.substring_index("line", "\t", 1)
-    numbered = ordering.number_rows(lines.select("corpus", "line"), keys.byte_order(key), f"{out}/numbered")
+    numbered = ordering.number_rows(cells, keys.byte_order(key), f"{out}/numbered",
+                                    printed=lambda rows: printed(rows).select("corpus", "line"))
     result = numbered.select("corpus", "line_no", "line")
     files.write_lines(result.select("corpus", "line", "line_no"), f"{out}/lines", F.col("line_no"),
                       covering=listing.select("corpus"))
@@ -228,7 +238,8 @@ def write_word_count_stage(spark: SparkSession, tables_dir: str,
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     counts = scoring.profile_counts(listing, lines, profiles.CLEAN)
     safe = counts.where(keys.is_safe_id(F.col("doc_id")))
-    return _this_run(_numbered_stage(word_count_lines(safe), out, listing), listing)
+    key = keys.term_doc_key(F.col("term"), F.col("doc_id"))
+    return _this_run(_numbered_stage(safe, key, word_count_lines, out, listing), listing)
 
 
 def write_doc_size_stage(spark: SparkSession, tables_dir: str,
@@ -268,7 +279,9 @@ def write_scores_file(spark: SparkSession, tables_dir: str,
     out = _out(spark, output_dir, "write_scores_file")
     listing, lines = tables.listing_and_lines(spark, tables_dir)
     safe = storable_cells(scoring.score_corpora(listing, lines, profiles.PLAIN))
-    return _this_run(_numbered_stage(score_lines(safe, "fixed16"), out, listing), listing)
+    key = keys.doc_term_key(F.col("doc_id"), F.col("term"))
+    return _this_run(_numbered_stage(safe.select("corpus", "doc_id", "term", "score"), key,
+                                     lambda rows: score_lines(rows, "fixed16"), out, listing), listing)
 
 
 def validate_corpus_listing(spark: SparkSession, tables_dir: str,

@@ -10,6 +10,8 @@ concatenate to one sorted file, with no single task holding a corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -62,26 +64,30 @@ def clear_missing(lines: DataFrame, covering: DataFrame, path: str, by: str = "c
 
 
 def write_lines(lines: DataFrame, path: str, sort_key: Column | None = None,
-                partitions: int | None = None, by: str = "corpus", covering: DataFrame | None = None) -> None:
+                partitions: int | None = None, by: str = "corpus", covering: DataFrame | None = None,
+                printed: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Writes ``<by>, line`` rows as text, one folder per value of ``by``.
 
     With ``sort_key`` the lines of each folder are in ascending order of that
     key across the part files; otherwise only the grouping is kept.  ``covering``
-    lists the folders this write replaces also when they get no line.
+    lists the folders this write replaces also when they get no line.  ``printed``
+    makes the lines of other rows, once these are in order.
     """
     if covering is not None:
         clear_missing(lines, covering, path, by)
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if sort_key is not None:
-        keyed = lines.withColumn("_key", sort_key)
-        lines = (keyed.repartitionByRange(n, by, "_key")
+        # The ranges are found from a look at all rows, so nothing but the key is computed before
+        # the exchange, which carries no copy of it.
+        lines = (lines.repartitionByRange(n, by, sort_key).withColumn("_key", sort_key)
                  .sortWithinPartitions(by, "_key"))
+    lines = printed(lines) if printed else lines
     (lines.select(by, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).text(path))
 
 
-def write_sorted_lines(lines: DataFrame, path: str, key: str, by: str = "corpus",
-                       covering: DataFrame | None = None) -> None:
-    """:func:`write_lines` sorted by the UTF-8 bytes of string column ``key``."""
-    write_lines(lines.select(by, "line", key), path, keys.byte_order(F.col(key)), by=by, covering=covering)
+def write_sorted_lines(rows: DataFrame, path: str, key: Column, printed: Callable[[DataFrame], DataFrame],
+                       by: str = "corpus", covering: DataFrame | None = None) -> None:
+    """:func:`write_lines` of the lines that ``printed`` makes of the rows, sorted by the UTF-8 bytes of ``key``."""
+    write_lines(rows, path, keys.byte_order(key), by=by, covering=covering, printed=printed)

@@ -99,6 +99,20 @@ def test_tokens_are_counted_before_they_are_cleaned(spark, data_root):
     assert "Aggregate" in plan[cleaning:plan.index("Generate", cleaning)]
 
 
+def test_lines_are_printed_after_sorting(spark, out_dir):
+    plans = []
+
+    def printed(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.select("corpus", F.concat("key", F.lit("!")).alias("line"))
+
+    rows = spark.createDataFrame([("c", f"k{i * 37 % 100:02}") for i in range(100)], "corpus string, key string")
+    files.write_sorted_lines(rows, f"{out_dir}/lines", F.col("key"), printed)
+    assert "RepartitionByExpression" in plans[0]
+    parts = sorted(Path(f"{out_dir}/lines/corpus=c".removeprefix("file:")).glob("part-*"))
+    assert "".join(p.read_text() for p in parts).split() == [f"k{i:02}!" for i in range(100)]
+
+
 def test_topics_are_fitted_on_as_many_partitions_as_run_at_once(spark, data_root, monkeypatch):
     class Fitted(Exception):
         pass
