@@ -116,16 +116,19 @@ def line_shapes(listing: DataFrame, lines: DataFrame) -> DataFrame:
     gathered in one place.  Documents without lines have empty text.
     """
     doc_lines = document_lines(listing, lines)
+    # Only numbers are aggregated: the first line's kind travels in the last digit of its offset,
+    # so that lines need no sorting.
+    kind = F.when(F.col("line") == "", 1).when(F.col("line").rlike(tok.LEADING_WHITESPACE), 2).otherwise(0)
     stats = doc_lines.groupBy("file_id").agg(
-        F.min_by("line", "line_offset").alias("first_line"),
+        F.min(F.col("line_offset") * 10 + kind).alias("first_line"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.col("line").rlike(tok.NON_WHITESPACE)).alias("has_token"))
-    first = F.col("first_line")
+    first = F.pmod("first_line", F.lit(10))
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
     return (documents(listing).join(stats, "file_id", "left").select(
         "corpus", "file_id", "doc_id",
-        ((n_lines == 0) | ((n_lines == 1) & (first == ""))).alias("text_is_empty"),
-        (((first == "") & (n_lines >= 2)) | first.rlike(tok.LEADING_WHITESPACE))
+        ((n_lines == 0) | ((n_lines == 1) & (first == 1))).alias("text_is_empty"),
+        (((first == 1) & (n_lines >= 2)) | (first == 2))
         .alias("starts_with_whitespace"),
         F.coalesce(F.col("has_token"), F.lit(False)).alias("has_token")))
 

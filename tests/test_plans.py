@@ -99,6 +99,11 @@ def test_tokens_are_counted_before_they_are_cleaned(spark, data_root):
     assert "Aggregate" in plan[cleaning:plan.index("Generate", cleaning)]
 
 
+def test_kinds_of_first_lines_are_found_without_sorting(spark, data_root):
+    shapes = corpus.line_shapes(*tables.listing_and_lines(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in shapes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_are_printed_after_sorting(spark, out_dir):
     plans = []
 
