@@ -95,13 +95,11 @@ def document_term_counts(listing: DataFrame, lines: DataFrame, tokenizer: str) -
     Terms are counted in each part of a file first, so cells and not tokens cross the
     network.  They are dealt by ``corpus, term``, which document frequencies need too.
     """
-    place = ["file_id", "part"]
-    docs = documents(listing)
-    placed = _distinct_by_part(lines).join(docs.select("file_id"), "file_id", "left_semi")
+    keep = ["file_id", "part", "corpus", "doc_id"]
     # Tokens are counted as they stand, so the tokenizer's rules apply once to each distinct one.
-    tokens = tok.split_tokens(placed, "line", tokenizer, place).groupBy(*place, "term").agg(F.count(F.lit(1)).alias("n"))
-    counts = (tok.cleaned_terms(tokens, tokenizer, [*place, "n"], count="n").join(docs, "file_id")
-              .select("corpus", "doc_id", "term", "n"))
+    tokens = tok.split_tokens(document_parts(listing, lines), "line", tokenizer, keep)
+    counted = tokens.groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = tok.cleaned_terms(counted, tokenizer, ["corpus", "doc_id", "n"], count="n").select("corpus", "doc_id", "term", "n")
     if tokenizer == "split":
         counts = counts.unionByName(_empty_tokens(listing, lines).withColumn("n", F.lit(1).cast("bigint")))
     return (counts.repartition("corpus", "term").groupBy("corpus", "doc_id", "term")

@@ -134,3 +134,10 @@ def test_topics_are_fitted_on_as_many_partitions_as_run_at_once(spark, data_root
     with pytest.raises(Fitted) as fitted:
         simq.topic_model(spark, f"{data_root}/sf0.001")
     assert fitted.value.args[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_the_split_tokenizer_deals_the_lines_once(spark, data_root):
+    counts = scoring.profile_counts(*tables.listing_and_lines(spark, f"{data_root}/sf0.001"), profiles.SPLIT)
+    counts.collect()
+    final = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(set(re.findall(r"Exchange hashpartitioning\((file_id#\d+)L?, part#", final))) == 1
