@@ -113,7 +113,7 @@ def test_packed_sets_list_rare_terms_first(spark):
 
 def test_matches_are_confirmed_without_a_row_per_term(spark, data_root):
     plan = simq.near_duplicate_documents(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
-    assert "array_intersect" in plan and "term#" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan and "term#" not in plan
 
 
 def test_attribution_reads_stored_vectors(spark, data_root):
